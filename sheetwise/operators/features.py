@@ -212,9 +212,14 @@ def one_hot(df: DataFrame, col: str, levels, prefix: str | None = None) -> DataF
 
 def basic_features(df: DataFrame, fit: StudyFit) -> DataFrame:
     """The thirteen basic features per row of both splits."""
+    return basic_features_with(df, fit, [])
+
+
+def basic_features_with(df: DataFrame, fit: StudyFit, extra: list[str]) -> DataFrame:
+    """Basic features with extra input columns (such as the label) carried along."""
     x = indicators(impute(df, fit))
     return x.select(
-        "split", "passenger_id", "pclass", flag(F.col("sex") == "male").alias("sex_encoded"),
+        "split", "passenger_id", *extra, "pclass", flag(F.col("sex") == "male").alias("sex_encoded"),
         "age", ((F.col("age") - fit.age_mean) / fit.age_sd).alias("age_scaled"), "sibsp", "parch",
         "fare", ((F.col("fare") - fit.fare_mean) / fit.fare_sd).alias("fare_scaled"),
         "has_cabin", "embarked_c", "embarked_q", "embarked_s", "pclass_norm",

@@ -187,8 +187,8 @@ def smoothed_rate(df: DataFrame, col: str = "age", target: str = "survived", rad
     The range frame runs over distinct values only (one row per value).
     """
     pv = _per_value(df, col, target)
-    w = Window.orderBy(col).rangeBetween(-radius, radius)
-    out = pv.select(col, F.sum("_rows").over(w).alias("rows"), F.sum("_pos").over(w).alias("survivors"))
+    frame = f"over (order by `{col}` range between {float(radius)!r} preceding and {float(radius)!r} following)"
+    out = pv.select(col, F.expr(f"sum(_rows) {frame}").alias("rows"), F.expr(f"sum(_pos) {frame}").alias("survivors"))
     return out.filter(F.col("rows") >= min_count).select(
         col, F.col("rows").cast("bigint"), F.col("survivors").cast("bigint"),
         (F.col("survivors") / F.col("rows")).alias("rate"))

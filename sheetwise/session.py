@@ -9,11 +9,13 @@ from pyspark.sql import SparkSession
 OUTPUT_CONF = "spark.sheetwise.outputDir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sheetwise") -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sheetwise",
+                  driver_memory: str = "16g") -> SparkSession:
     """A local session with AQE and skew-join handling on and the web UI off."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
