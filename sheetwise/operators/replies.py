@@ -15,34 +15,48 @@ DEFAULT_SCORE = 50
 
 
 def _as_object(text: Column) -> Column:
-    """A VARIANT when the text parses as a JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """A VARIANT when the whole text is exactly one JSON object, else NULL.
+
+    The JSON reader stops after the first complete value, so the text is parsed as the
+    only element of an array: trailing content then makes the parse fail.
+    """
+    arr = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    first = F.try_variant_get(arr, "$[0]", "variant")
+    ok = F.schema_of_variant(arr).startswith("ARRAY") & F.schema_of_variant(first).startswith("OBJECT")
+    return F.when(ok & F.try_variant_get(arr, "$[1]", "variant").isNull(), first)
 
 
 def _score(obj: Column) -> Column:
     return F.try_variant_get(obj, "$.score", "int")
 
 
+def outer_text(t: Column) -> Column:
+    """Text from the first '{' to the last '}', NULL when there is no such span."""
+    first = F.instr(t, "{")
+    last = F.length(t) - F.instr(F.reverse(t), "}") + 1
+    return F.when((first > 0) & (F.instr(t, "}") > 0) & (last >= first), F.substring(t, first, last - first + 1))
+
+
+def outer_score(t: Column) -> tuple[Column, Column]:
+    """(parsed, score) of the outer-braces rule."""
+    obj = _as_object(outer_text(t))
+    return obj.isNotNull(), F.coalesce(_score(obj), F.lit(DEFAULT_SCORE))
+
+
 def parse_replies(df: DataFrame, text_col: str = "reply", id_col: str = "reply_id") -> DataFrame:
     """One row per reply and mode: parsed flag, integer score (50 default) and confidence."""
     t = F.col("_t")
-    outer_text = F.when(
-        (F.instr(t, "{") > 0) & (F.instr(t, "}") > 0)
-        & (F.length(t) - F.instr(F.reverse(t), "}") + 1 >= F.instr(t, "{")),
-        F.expr("substr(_t, instr(_t, '{'), length(_t) - instr(reverse(_t), '}') + 2 - instr(_t, '{'))"),
-    )
-    outer = _as_object(outer_text)
+    outer = _as_object(outer_text(t))
     # Flat candidates: brace-free objects, tried longest first (ties by position).
     cands = F.regexp_extract_all(t, F.lit(r"\{[^{}]*\}"), 0)
     parsed = F.filter(
         F.transform(cands, lambda c, i: F.struct(F.length(c).alias("len"), (-i).alias("pos"), c.alias("c"))),
         lambda s: _as_object(s["c"]).isNotNull(),
     )
-    best = F.element_at(F.array_sort(parsed, lambda a, b: F.when(a["len"] > b["len"], -1)
+    best = F.try_element_at(F.array_sort(parsed, lambda a, b: F.when(a["len"] > b["len"], -1)
                                      .when(a["len"] < b["len"], 1)
                                      .when(a["pos"] > b["pos"], -1)
-                                     .when(a["pos"] < b["pos"], 1).otherwise(0)), 1)["c"]
+                                     .when(a["pos"] < b["pos"], 1).otherwise(0)), F.lit(1))["c"]
     fenced = F.regexp_replace(F.regexp_replace(F.trim(t), r"^```json", ""), r"```$", "")
     flat = F.coalesce(_as_object(best), _as_object(fenced))
     base = df.select(F.col(id_col), F.col(text_col).alias("_t"))

@@ -186,3 +186,8 @@ __all__ = [
     "payouts_by_cost_center", "amount_bands", "payout_digest", "split_ratio_audit", "payout_run",
     "payout_checks", "monthly_benefit_run", "flat_rate_benefit_run_recorded", "monthly_benefit_run_recorded",
 ]
+
+
+def benefit_cost_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """What the full-policy benefit costs per period and state: headcount, days, total and the two shares."""
+    return pay.payouts_by(full_payouts(spark, root), ["period", "state"])
