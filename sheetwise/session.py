@@ -10,10 +10,17 @@ OUTPUT_CONF = "spark.sheetwise.outputDir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sheetwise",
-                  driver_memory: str = "16g") -> SparkSession:
-    """A local session with AQE and skew-join handling on and the web UI off."""
+                  driver_memory: str = "16g", checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with AQE and skew-join handling on and the web UI off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` (the shared folder jobs write to);
+    clusters name it themselves, so only local runs pass it.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
