@@ -45,7 +45,8 @@ def working_days_rows(union_days: DataFrame) -> DataFrame:
         "period", "source_row", text.alias("union_text"),
         whole_number("working_days").alias("working_days"),
     ).filter(
-        (F.upper(F.col("union_text")) != WORKING_DAYS_HEADER) & F.col("working_days").isNotNull()
+        ~F.coalesce(F.upper(F.col("union_text")) == WORKING_DAYS_HEADER, F.lit(False))
+        & F.col("working_days").isNotNull()
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -55,8 +56,9 @@ def compare(df: DataFrame, sql: str, root: str, digits: int = 6) -> list[str]:
     exp = sorted((tuple(_norm(v, digits) for v in r) for r in ref), key=_key)
     if len(got) != len(exp):
         problems.append(f"row counts differ: {len(got)} vs {len(exp)}")
-    missing = [r for r in exp if r not in set(got)]
-    extra = [r for r in got if r not in set(exp)]
+    got_n, exp_n = Counter(got), Counter(exp)
+    missing = sorted((exp_n - got_n).elements(), key=_key)
+    extra = sorted((got_n - exp_n).elements(), key=_key)
     if missing or extra:
         problems.append(f"{len(missing)} reference rows missing, e.g. {missing[:2]}; {len(extra)} extra, e.g. {extra[:2]}")
     return problems
