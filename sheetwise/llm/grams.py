@@ -100,27 +100,28 @@ def span_hashes(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mixed((sums[ends] - sums[starts]) * _Powers.down[starts] + (ends - starts).astype(np.uint64))
 
 
-def shared_paths(numbers: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Cut the windows of a sequence into paths: runs of neighbours with the same least seed hash.
-
-    Equal windows have the same least hash of ``seed`` consecutive numbers wherever they stand, so
-    windows need comparing only between paths of equal anchor. Returns arrays of anchors, content
-    hashes of the whole paths, first windows, and numbers of windows. Without a full window: empty.
-    A path holds at most 4 * window windows, so repetitive text yields bounded paths too.
+def shared_paths(numbers: np.ndarray, lengths: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
+    """Cut the windows of texts into paths: runs of neighbours whose least seed hash stands in one place.
+
+    ``numbers`` holds texts one after the other, ``lengths`` their sizes. Equal windows have the same
+    least hash of ``seed`` consecutive numbers wherever they stand, so windows need comparing only
+    between paths of equal anchor. Returns anchors, content hashes of the whole paths, the number of
+    the text, the first window's place in it, and the number of windows. Texts shorter than a window
+    have none. A path never holds one window twice.
     """
-    count = len(numbers) - window + 1
-    if count <= 0:
+    ends = np.cumsum(lengths)
+    fits = np.flatnonzero(lengths >= window)
+    first, last = (ends - lengths)[fits], ends[fits] - window + 1
+    if not len(fits):
         none = np.empty(0, dtype=np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     grams = gram_hashes(numbers, seed)
     least = sliding_minimum(grams, window - seed + 1)
-    turns = np.flatnonzero(least[1:] != least[:-1]) + 1
-    starts = np.concatenate((np.zeros(1, dtype=np.int64), turns))
-    sizes = np.diff(np.append(starts, count))
-    longest = 4 * window
-    if sizes.max() > longest:
-        pieces = -(-sizes // longest)
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = np.repeat(starts, pieces) + nth * longest
-        sizes = np.diff(np.append(starts, count))
-    return least[starts], span_hashes(mixed(numbers), starts, starts + sizes + window - 1), starts, sizes
+    leaves = (least[1:] != least[:-1]) | (grams[:len(least) - 1] == least[:-1])
+    cuts = np.unique(np.concatenate((np.flatnonzero(leaves) + 1, first, last)))
+    starts, sizes = cuts[:-1], np.diff(cuts)
+    text = np.searchsorted(first, starts, side="right") - 1
+    inside = (text >= 0) & (starts < last[text])
+    starts, sizes, text = starts[inside], sizes[inside], text[inside]
+    content = span_hashes(mixed(numbers), starts, starts + sizes + window - 1)
+    return least[starts], content, fits[text], starts - first[text], sizes
