@@ -69,7 +69,7 @@ def sketch(coordinates: np.ndarray) -> np.ndarray:
 
 
 def _may_link(left: str, right: str, settings: NearCopySettings) -> Column:
-    """Whether two sketches agree as often as those of similar enough sets do, less five deviations."""
+    """Whether two sketches agree as often as those of similar enough sets do, less four deviations."""
     size = settings.bands * settings.rows
     numbers = -(-size // 32)
     agree = F.lit(size - 32 * numbers)
@@ -78,7 +78,7 @@ def _may_link(left: str, right: str, settings: NearCopySettings) -> Column:
         agree += F.bit_count(F.bitwise_not(other.bitwiseOR(F.shiftrightunsigned(other, 1)))
                              .bitwiseAND(F.lit(0x5555555555555555)))
     chance = 0.25 + 0.75 * settings.percent / 100
-    return agree >= math.floor(size * chance - 5 * math.sqrt(size * chance * (1 - chance)))
+    return agree >= math.floor(size * chance - 4 * math.sqrt(size * chance * (1 - chance)))
 
 
 def _signatures(docs: DataFrame, settings: NearCopySettings) -> DataFrame:

@@ -70,20 +70,32 @@ def branching_paths(distinct: DataFrame) -> DataFrame:
 
 
 def windows(docs: DataFrame, chosen: DataFrame, reader: Reader, window: int) -> DataFrame:
-    """The hash of every window of the chosen paths (doc, start, size), with its doc and place."""
+    """The hash of every window of the chosen paths (doc, start, size), with its doc and place, dealt by hash."""
     wanted = chosen.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("chosen"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = reader()
+        read, held, size = reader(), [], 0
+
+        def flushed() -> pa.RecordBatch:
+            edges, docs, places = (np.concatenate(column) for column in zip(*held, strict=True))
+            return pa.record_batch([pa.array(edges.view(np.int64)), pa.array(docs), pa.array(places)],
+                                   names=["edge", "doc", "start"])
+
         for batch in batches:
-            for doc, text, parts in zip(*batch.columns, strict=True):
+            for doc, text, parts in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2), strict=True):
                 hashes = gram_hashes(read((text.as_py() or "").encode()), window)
-                places = np.unique(np.concatenate(
-                    [np.arange(p["start"], p["start"] + p["size"], dtype=np.int32) for p in parts.as_py()]))
-                yield pa.record_batch([pa.array(hashes[places].view(np.int64)), pa.array([doc.as_py()] * len(places), pa.int64()),
-                                       pa.array(places)], names=["edge", "doc", "start"])
-
-    return docs.join(wanted, "doc").select("doc", "text", "chosen").mapInArrow(hashed, "edge long, doc long, start int")
+                starts, sizes = (parts.values.field(i).to_numpy() for i in (0, 1))
+                places = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                held.append((hashes[places], np.full(len(places), doc), places.astype(np.int32)))
+                size += len(places)
+                if size >= 100_000:
+                    yield flushed()
+                    held, size = [], 0
+        if held:
+            yield flushed()
+
+    return docs.join(wanted, "doc").select("doc", "text", "chosen") \
+        .mapInArrow(hashed, "edge long, doc long, start int").repartition("edge")
 
 
 def removal_lists(spans: DataFrame) -> DataFrame:

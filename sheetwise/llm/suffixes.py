@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm.grams import byte_numbers, gram_hashes
-from sheetwise.llm.repeats import (branching_paths, common_paths, covered, distinct_paths, paths, removal_lists,
-                                   windows)
+from sheetwise.llm.repeats import (branching_paths, common_paths, covered, distinct_paths, paths, removal_lists)
 from sheetwise.sources.tables import read_table
 
 _TASK_SYMBOLS = 500_000
@@ -90,20 +89,38 @@ def repeated_places(strings: list[bytes], length: int) -> list[np.ndarray]:
 
 def _path_texts(docs: DataFrame, chosen: DataFrame, length: int) -> DataFrame:
     """The bytes of each chosen path."""
-    wanted = chosen.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("chosen"))
+    wanted = chosen.groupBy("doc").agg(F.collect_list(F.struct("anchor", "branches", "start", "size")).alias("chosen"))
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, parts in zip(*batch.columns, strict=True):
-                data, parts = text.as_py().encode(), parts.as_py()
-                yield pa.record_batch(
-                    [pa.array([p["anchor"] for p in parts], pa.int64()), pa.array([doc.as_py()] * len(parts), pa.int64()),
-                     pa.array([p["start"] for p in parts], pa.int32()),
-                     pa.array([data[p["start"]:p["start"] + p["size"] + length - 1] for p in parts], pa.binary())],
-                    names=["anchor", "doc", "start", "bytes"])
-
+            for at in range(0, batch.num_rows, 200):
+                part, rows = batch.slice(at, 200), []
+                for doc, text, parts in zip(*part.columns, strict=True):
+                    data = text.as_py().encode()
+                    rows += [(p["anchor"], p["branches"], doc.as_py(), p["start"],
+                              data[p["start"]:p["start"] + p["size"] + length - 1]) for p in parts.as_py()]
+                columns = zip(*rows, strict=True)
+                yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
+                                      names=["anchor", "branches", "doc", "start", "bytes"])
+
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
     return docs.join(wanted, "doc").select("doc", "text", "chosen").mapInArrow(
-        sliced, "anchor long, doc long, start int, bytes binary")
+        sliced, "anchor long, branches long, doc long, start int, bytes binary")
+
+
+def _hashed_repeats(pieces: DataFrame, length: int) -> DataFrame:
+    """Spans of repeated strings among any pieces, each string compared by its hash."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, start, data in zip(*batch.columns, strict=True):
+                edges = gram_hashes(byte_numbers(data.as_py()), length)
+                yield pa.record_batch([pa.array(edges.view(np.int64)), pa.array(np.full(len(edges), doc.as_py())),
+                                       pa.array((start.as_py() + np.arange(len(edges))).astype(np.int32))],
+                                      names=["edge", "doc", "start"])
+
+    edges = pieces.select("doc", "start", "bytes").mapInArrow(hashed, "edge long, doc long, start int").repartition("edge")
+    again = edges.groupBy("edge").agg(F.count("*").alias("n")).filter("n > 1")
+    return edges.join(again, "edge").select("doc", "start", F.lit(1).alias("size"))
 
 
 def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
@@ -132,7 +149,7 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
         if held:
             yield found()
 
-    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(searched, "doc long, start int, size int")
+    return pieces.select("anchor", "doc", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(searched, "doc long, start int, size int")
 
 
 def repeated_spans(docs: DataFrame, length: int, seed: int = 64, most_branches: int = 300) -> DataFrame:
@@ -144,12 +161,9 @@ def repeated_spans(docs: DataFrame, length: int, seed: int = 64, most_branches:
     common = common_paths(paths(docs, _byte_reader, length, seed).checkpoint())
     distinct = distinct_paths(common).checkpoint()
     copies = common.join(distinct.filter("places > 1").select("content"), "content").select("doc", "start", "size")
-    branching = branching_paths(distinct).checkpoint()
-    pieces = _path_texts(docs, branching.filter(F.col("branches") <= most_branches), length)
-    crowded = windows(docs, branching.filter(F.col("branches") > most_branches), _byte_reader, length).checkpoint()
-    again = crowded.groupBy("edge").agg(F.count("*").alias("n")).filter("n > 1")
-    single = crowded.join(again, "edge").select("doc", "start", F.lit(1).alias("size"))
-    return copies.unionByName(_sorted_repeats(pieces, length)).unionByName(single)
+    pieces = _path_texts(docs, branching_paths(distinct), length)
+    fitting, crowded = pieces.filter(F.col("branches") <= most_branches), pieces.filter(F.col("branches") > most_branches)
+    return copies.unionByName(_sorted_repeats(fitting, length)).unionByName(_hashed_repeats(crowded, length))
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str = "doc_id",
@@ -162,7 +176,8 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str =
     an empty result.
     """
     chosen = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    spans = removal_lists(repeated_spans(chosen.filter("doc is not null"), length))
+    named = chosen.filter("doc is not null")
+    spans = removal_lists(repeated_spans(named, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +195,9 @@ def without_repeated_bytes(docs: DataFrame, length: int = 400, id_column: str =
                 yield pa.record_batch([part.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                                       names=["doc", "n_bytes", "n_removed", "n_spans", "kept_bytes"])
 
-    joined = chosen.join(spans, "doc", "left").select("doc", "text", "spans")
+    # The texts meet their spans as they met their paths, so Spark shuffles them once.
+    joined = named.join(spans, "doc", "left").select("doc", "text", "spans").unionByName(
+        chosen.filter("doc is null"), allowMissingColumns=True)
     return joined.mapInArrow(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept_bytes binary") \
         .withColumnRenamed("doc", id_column)
 

@@ -33,7 +33,7 @@ def repeated_spans(docs: DataFrame, words: int, seed: int = 4) -> DataFrame:
     place = F.struct("doc", "start")
     later = (common.join(distinct.filter("places > 1").select("content", "first"), "content").filter(place > F.col("first"))
              .select("doc", "start", "size"))
-    edges = windows(docs, branching_paths(distinct), _word_reader, words).checkpoint()
+    edges = windows(docs, branching_paths(distinct), _word_reader, words)
     first = edges.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
     single = edges.join(first, "edge").filter(place > F.col("first")).select("doc", "start", F.lit(1).alias("size"))
     return later.unionByName(single)
@@ -49,7 +49,8 @@ def without_repeats(docs: DataFrame, words: int = 20, id_column: str = "doc_id",
     read; an empty table gives an empty result.
     """
     chosen = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    spans = removal_lists(repeated_spans(chosen.filter("doc is not null"), words))
+    named = chosen.filter("doc is not null")
+    spans = removal_lists(repeated_spans(named, words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +69,9 @@ def without_repeats(docs: DataFrame, words: int = 20, id_column: str = "doc_id",
                                        pa.array([k.decode() for k in kept], pa.string())],
                                       names=["doc", "n_words", "n_removed", "kept_text"])
 
-    joined = chosen.join(spans, "doc", "left").select("doc", "text", "spans")
+    # The texts meet their spans as they met their paths, so Spark shuffles them once.
+    joined = named.join(spans, "doc", "left").select("doc", "text", "spans").unionByName(
+        chosen.filter("doc is null"), allowMissingColumns=True)
     return joined.mapInArrow(cut, "doc long, n_words long, n_removed long, kept_text string").withColumnRenamed("doc", id_column)
 
 
