@@ -115,7 +115,7 @@ def histogram(df: DataFrame, col: str, by: str, bins: int = 30) -> DataFrame:
     def lo(i):
         return F.col("_min") + i * w
 
-    raw = F.least(F.lit(bins - 1), F.floor((F.col("_x") - F.col("_min")) / w).cast("int"))
+    raw = F.least(F.lit(bins - 1), F.floor(F.try_divide(F.col("_x") - F.col("_min"), w)).cast("int"))
     raw = F.coalesce(raw, F.lit(0))
     fixed = (F.when(F.col("_x") < lo(F.col("_r")), F.col("_r") - 1)
              .when((F.col("_r") < bins - 1) & (F.col("_x") >= lo(F.col("_r") + 1)), F.col("_r") + 1)
@@ -168,11 +168,11 @@ def kernel_density(df: DataFrame, col: str, by: str, grid_lo: int = 0, grid_hi:
     per_value = vals.groupBy("_g", "_x").agg(F.count(F.lit(1)).alias("_c"))
     pts = per_value.join(F.broadcast(stats), "_g").select(
         "*", F.explode(F.sequence(F.lit(grid_lo), F.lit(grid_hi))).alias("_grid"))
-    u = (F.col("_grid") - F.col("_x")) / F.col("_h")
+    u = F.try_divide(F.col("_grid") - F.col("_x"), F.col("_h"))
     phi = F.exp(-0.5 * u * u) / F.sqrt(F.lit(2 * 3.141592653589793))
     dens = pts.groupBy("_g", "_grid", "_n", "_h").agg(F.sum(F.col("_c") * phi).alias("_sum"))
     return dens.select(F.col("_g").alias(by), F.col("_grid").cast("double").alias(col),
-                       (F.col("_sum") / (F.col("_n") * F.col("_h"))).alias("density"))
+                       F.try_divide(F.col("_sum"), F.col("_n") * F.col("_h")).alias("density"))
 
 
 def _per_value(df: DataFrame, col: str, target: str) -> DataFrame:
@@ -230,12 +230,12 @@ def chi_square_2x2(df: DataFrame, a: Column, b: Column) -> DataFrame:
         for j in (0, 1):
             row = F.col(f"o{i}0") + F.col(f"o{i}1")
             colm = F.col(f"o0{j}") + F.col(f"o1{j}")
-            e = row * colm / n
-            terms.append(F.pow(F.greatest(F.lit(0.0), F.abs(F.col(f"o{i}{j}") - e) - 0.5), 2) / e)
+            e = F.try_divide((row * colm).cast("double"), n.cast("double"))
+            terms.append(F.try_divide(F.pow(F.greatest(F.lit(0.0), F.abs(F.col(f"o{i}{j}") - e) - 0.5), 2), e))
     stat = terms[0] + terms[1] + terms[2] + terms[3]
     out = grid.select(stat.alias("statistic"))
     p = F.expr("cast(reflect('org.apache.commons.math3.special.Gamma', 'regularizedGammaQ', 0.5D, statistic / 2D) as double)")
-    return out.select("statistic", F.lit(1).alias("dof"), p.alias("p_value")).withColumn(
+    return out.select("statistic", F.lit(1).alias("dof"), F.when(F.col("statistic").isNotNull(), p).alias("p_value")).withColumn(
         "significant", F.col("p_value") < 0.05)
 
 
@@ -247,12 +247,13 @@ def pooled_t_test(df: DataFrame, col: str, group: str) -> DataFrame:
         F.avg(F.when(F.col(group) == 1, x)).alias("mean1"), F.avg(F.when(F.col(group) == 0, x)).alias("mean0"),
         F.var_samp(F.when(F.col(group) == 1, x)).alias("v1"), F.var_samp(F.when(F.col(group) == 0, x)).alias("v0"))
     dof = F.col("n1") + F.col("n0") - 2
-    sp2 = ((F.col("n1") - 1) * F.col("v1") + (F.col("n0") - 1) * F.col("v0")) / dof
-    t = (F.col("mean1") - F.col("mean0")) / (F.sqrt(sp2) * F.sqrt(1.0 / F.col("n1") + 1.0 / F.col("n0")))
+    sp2 = F.try_divide((F.col("n1") - 1) * F.col("v1") + (F.col("n0") - 1) * F.col("v0"), dof.cast("double"))
+    both = F.try_divide(F.lit(1.0), F.col("n1").cast("double")) + F.try_divide(F.lit(1.0), F.col("n0").cast("double"))
+    t = F.try_divide(F.col("mean1") - F.col("mean0"), F.sqrt(sp2) * F.sqrt(both))
     out = g.select("n1", "n0", "mean1", "mean0", t.alias("t"), dof.cast("bigint").alias("dof"))
     p = F.expr("cast(reflect('org.apache.commons.math3.special.Beta', 'regularizedBeta', "
                "cast(dof as double) / (cast(dof as double) + t * t), cast(dof as double) / 2D, 0.5D) as double)")
-    return out.withColumn("p_value", p)
+    return out.withColumn("p_value", F.when(F.col("t").isNotNull(), p))
 
 
 def pairwise_correlations(df: DataFrame, cols: Sequence[str], group: Column | None = None) -> DataFrame:
@@ -290,7 +291,7 @@ def feature_label_correlation(features: DataFrame, cols: Sequence[str], label: s
         (F.col("a") == label) & (F.col("b") != label)).select(F.col("b").alias("feature"), "corr")
     means = _stack(features, cols, "feature", "value", "double").groupBy("feature").agg(F.avg("value").alias("mean"))
     j = means.join(corr, "feature")
-    w = Window.orderBy(F.abs("corr").desc_nulls_last(), F.col("feature"))
+    w = Window.orderBy(F.round(F.abs("corr"), 12).desc_nulls_last(), F.col("feature"))
     return j.select("feature", "mean", "corr", F.row_number().over(w).alias("rank"))
 
 

@@ -20,7 +20,7 @@ from sheetwise.operators.repair import apply_repairs
 from sheetwise.plans.hr import _lookups, decisions, loaded, sheets
 from sheetwise.policy import DEFAULT_POLICY, BenefitPolicy
 from sheetwise.session import run_dir
-from sheetwise.sources.tables import HR_TABLES, KEY_COLUMNS, read_table, read_tables
+from sheetwise.sources.tables import HR_TABLES, KEY_COLUMNS, KEYLESS_TABLES, read_table, read_tables
 
 PROFILE_TABLES = HR_TABLES + ("holidays", "passengers_train", "passengers_test", "model_replies")
 
@@ -36,7 +36,7 @@ def quality_score(spark: SparkSession, root: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     tables = read_tables(spark, root, PROFILE_TABLES)
-    return profiling.table_profile(tables, KEY_COLUMNS)
+    return profiling.table_profile(tables, {t: k for t, k in KEY_COLUMNS.items() if t not in KEYLESS_TABLES})
 
 
 def check_gate(spark: SparkSession, root: str, out: str, policy: BenefitPolicy = DEFAULT_POLICY) -> int:

@@ -21,6 +21,9 @@ DATA_COLUMNS: dict[str, tuple[str, ...]] = {
     "exclusion_rows": ("matricula", "detail", "amount"),
 }
 
+# Tables without a key column of their own in profiles.
+KEYLESS_TABLES: tuple[str, ...] = ("union_rates", "union_days")
+
 # Key column of each table, used for repeated-key checks and profiles.
 KEY_COLUMNS: dict[str, str] = {
     "roster": "matricula",
@@ -53,6 +56,14 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter that stream one input table, be it a single file or a folder of part files."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table_path(root, name), None) if fs.getFileStatus(path).isDirectory() else (root, f"{name}.parquet")
+
+
 def read_tables(
     spark: SparkSession, root: str, names: tuple[str, ...] = SHEET_TABLES, strict: bool = True
 ) -> dict[str, DataFrame]:
