@@ -1,6 +1,6 @@
 """Near copies by circulant MinHash, banding and exact Jaccard verification.
 
-Two permutations of the 64-bit numbers make the whole signature: the first shuffles a document's
+Two permutations of the 32-bit numbers make the whole signature: the first shuffles a document's
 shingles, the second is applied once for each coordinate, shifted circularly by the coordinate's
 number. Documents that agree on a band of coordinates become candidates, and links are confirmed on
 the full shingle sets.
@@ -23,8 +23,11 @@ from sheetwise.llm.grams import WordNumbers, gram_hashes, mixed
 from sheetwise.llm.keys import with_group_facts
 from sheetwise.sources.tables import read_table
 
-_SECOND = np.uint64(0xBF58476D1CE4E5B9)
-_THIRD = np.uint64(0x94D049BB133111EB)
+_SECOND = np.uint32(0x85EBCA6B)
+_THIRD = np.uint32(0xC2B2AE35)
+_BAND = np.uint64(0x94D049BB133111EB)
+#: Bits of the parity map, a power of two.
+_PARITIES = 1024
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,12 @@ def shingles(text: str | None, numbers: WordNumbers, length: int) -> np.ndarray:
 
 def signature(members: np.ndarray, size: int) -> np.ndarray:
     """Circulant MinHash of a set: ``size`` least values of one permutation under circular shifts."""
-    first, shifts = mixed(members), np.arange(size, dtype=np.uint64)[:, None]
-    least = np.full(size, np.iinfo(np.uint64).max, dtype=np.uint64)
+    first, shifts = (mixed(members) >> np.uint64(32)).astype(np.uint32), np.arange(size, dtype=np.uint32)[:, None]
+    least = np.full(size, np.iinfo(np.uint32).max, dtype=np.uint32)
     for at in range(0, len(first), 256):
         values = first[at:at + 256] + shifts
         values *= _SECOND
-        values ^= values >> np.uint64(31)
+        values ^= values >> np.uint32(15)
         values *= _THIRD
         np.minimum(least, values.min(axis=1), out=least)
     return least
@@ -64,17 +67,39 @@ def signature(members: np.ndarray, size: int) -> np.ndarray:
 def sketch(coordinates: np.ndarray) -> np.ndarray:
     """The two lowest bits of each coordinate, 32 coordinates in a number; the last is filled with zeros."""
     bits = np.zeros(-(-len(coordinates) // 32) * 32, dtype=np.uint64)
-    bits[:len(coordinates)] = coordinates & np.uint64(3)
+    bits[:len(coordinates)] = coordinates & np.uint32(3)
     return np.bitwise_or.reduce(bits.reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
 
 
+def parities(members: np.ndarray) -> np.ndarray:
+    """Whether an odd number of members falls on each of 1,024 places, 64 places in a number.
+
+    Members of both sets cancel out, so two maps never differ in more places than their sets in members.
+    """
+    odd = np.bincount((members & np.uint64(_PARITIES - 1)).astype(np.int64), minlength=_PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def _near_enough(left: str, right: str, settings: NearCopySettings) -> Column:
+    """False only for pairs whose parity maps differ in more places than similar enough sets can."""
+    apart = F.lit(0)
+    for at in range(_PARITIES // 64):
+        apart += F.bit_count(F.col(f"{left}.parities_{at}").bitwiseXOR(F.col(f"{right}.parities_{at}")))
+    return apart * (100 + settings.percent) <= (F.col(f"{left}.size") + F.col(f"{right}.size")) * (100 - settings.percent)
+
+
+def _unpacked(name: str, size: int) -> list[Column]:
+    """The numbers of an array as columns, which keep a join's condition small enough to be compiled."""
+    return [F.coalesce(F.col(name)[at], F.lit(0).cast("long")).alias(f"{name}_{at}") for at in range(size)]
+
+
 def _may_link(left: str, right: str, settings: NearCopySettings) -> Column:
     """Whether two sketches agree as often as those of similar enough sets do, less four deviations."""
     size = settings.bands * settings.rows
     numbers = -(-size // 32)
     agree = F.lit(size - 32 * numbers)
     for at in range(numbers):
-        other = F.col(left)[at].bitwiseXOR(F.col(right)[at])
+        other = F.col(f"{left}.sketch_{at}").bitwiseXOR(F.col(f"{right}.sketch_{at}"))
         agree += F.bit_count(F.bitwise_not(other.bitwiseOR(F.shiftrightunsigned(other, 1)))
                              .bitwiseAND(F.lit(0x5555555555555555)))
     chance = 0.25 + 0.75 * settings.percent / 100
@@ -82,11 +107,11 @@ def _may_link(left: str, right: str, settings: NearCopySettings) -> Column:
 
 
 def _signatures(docs: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Each row's id, set size, set key (a 128-bit hash of the set) one number for each band, and the sketch."""
+    """Each row's id, set size, set key (a 128-bit hash of the set), one number for each band, sketch and parities."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, places = WordNumbers(), np.arange(1, settings.bands + 1, dtype=np.uint64)
         for batch in batches:
-            sizes, keys, bands, sketches = [], [], [], []
+            sizes, keys, bands, sketches, maps = [], [], [], [], []
             for text in batch.column(1):
                 members = shingles(text.as_py(), numbers, settings.words)
                 sizes.append(len(members))
@@ -96,18 +121,22 @@ def _signatures(docs: DataFrame, settings: NearCopySettings) -> DataFrame:
                     rows = whole.reshape(settings.bands, settings.rows)
                     band = places
                     for column in rows.T:
-                        band = mixed(band * _THIRD + column)
+                        band = mixed(band * _BAND + column)
                     bands.append(band.view(np.int64))
                     sketches.append(sketch(whole).view(np.int64))
+                    maps.append(parities(members).view(np.int64))
                 else:
                     sketches.append(None)
+                    maps.append(None)
                     bands.append(np.empty(0, dtype=np.int64))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                   pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                                  names=["id", "size", "key", "bands", "sketch"])
+                                   pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                                   pa.array(maps, pa.list_(pa.int64()))],
+                                  names=["id", "size", "key", "bands", "sketch", "parities"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(signed, f"id {kind}, size long, key binary, bands array<long>, sketch array<long>")
+    return docs.mapInArrow(signed, f"id {kind}, size long, key binary, bands array<long>, sketch array<long>, "
+                                 "parities array<long>")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -165,8 +194,8 @@ def near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()
     Returns one row per row of ``docs``: the id, ``n_shingles``, ``component_id`` (smallest id of the
     group) and ``kept`` (whether the row's id is that one). Documents with equal sets are one node of
     the graph. In each bucket nodes are first compared with one of them only, in a few turns; pairs
-    that share a bucket but no component after that are then all compared, first by sketches and then
-    in full, so groups of thousands of near copies need few full comparisons and no link is lost. Documents without words, null texts included, and
+    that share a bucket but no component after that are then all compared, first by sketches and
+    parity maps and then in full, so groups of thousands of near copies need few full comparisons and no link is lost. Documents without words, null texts included, and
     rows with a null id stay alone. Repeated ids count as one document; other columns are not read; an empty table gives an
     empty result.
     """
@@ -175,7 +204,7 @@ def near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()
     linkable = signed.filter("size > 0 and id is not null")
     copies = with_group_facts(linkable.select("id", "size", "key"), ["key"], F.col("id"), "node", "copies", "id").checkpoint()
     nodes = linkable.join(copies.filter("id = node").select("id").distinct(), "id").select(F.col("id").alias("node"), "size", "bands",
-                                                                          "sketch")
+                                                                          "sketch", "parities")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     met = members.join(buckets, "bucket").checkpoint()
@@ -199,9 +228,12 @@ def near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()
     placed = _placed(shared, components(links))
     split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("bucket"))
-    rest = placed.join(split, "bucket").join(nodes.select("node", "sketch"), "node").checkpoint()
+    filters = nodes.select("node", "size", *_unpacked("sketch", -(-settings.bands * settings.rows // 32)),
+                           *_unpacked("parities", _PARITIES // 64))
+    rest = placed.join(split, "bucket").join(filters, "node").checkpoint()
     across = (rest.alias("l").join(rest.alias("r"), "bucket")
-              .filter(F.expr("l.node < r.node and l.component != r.component") & _may_link("l.sketch", "r.sketch", settings))
+              .filter(F.expr("l.node < r.node and l.component != r.component")
+                      & _near_enough("l", "r", settings) & _may_link("l", "r", settings))
               .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
     whole = components(links.unionByName(tested(across)))
 
