@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Edges that a task takes at least, so that a small graph isn't spread over thousands of tiny shuffle files.
+_TASK_EDGES = 2000
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Give every node of ``edges`` (columns a, b) the smallest node of its component.
 
@@ -21,12 +25,14 @@ def components(edges: DataFrame) -> DataFrame:
         now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
         if now == state:
             return links
-        state = now
+        state, tasks = now, 2 + now[0] // _TASK_EDGES
         both = links.unionByName(links.select(F.col("component").alias("node"), F.col("node").alias("component")))
         least = both.groupBy("node").agg(F.min("component").alias("low"))
         larger = (both.join(least, "node").filter("component > node")
-                  .select(F.col("component").alias("node"), F.least("node", "low").alias("component")).distinct())
+                  .select(F.col("component").alias("node"), F.least("node", "low").alias("component"))
+                  .coalesce(tasks).distinct().coalesce(tasks))
         smallest = larger.groupBy("node").agg(F.min("component").alias("low"))
         rest = larger.join(smallest, "node").filter("component != low")
         links = (rest.select(F.col("component").alias("node"), F.col("low").alias("component"))
-                 .unionByName(smallest.withColumnRenamed("low", "component")).distinct().checkpoint())
+                 .unionByName(smallest.withColumnRenamed("low", "component"))
+                 .coalesce(tasks).distinct().coalesce(tasks).checkpoint())
