@@ -158,7 +158,7 @@ def repeated_spans(docs: DataFrame, length: int, seed: int = 64, most_branches:
     Anchors with more than ``most_branches`` different surroundings would not fit into one task; their
     strings are compared by hash, spread over all tasks.
     """
-    common = common_paths(paths(docs, _byte_reader, length, seed).checkpoint())
+    common = common_paths(paths(docs, _byte_reader, length, seed))
     distinct = distinct_paths(common).checkpoint()
     copies = common.join(distinct.filter("places > 1").select("content"), "content").select("doc", "start", "size")
     pieces = _path_texts(docs, branching_paths(distinct), length)

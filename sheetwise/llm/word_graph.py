@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwise.llm.grams import WordNumbers
@@ -34,8 +34,8 @@ def repeated_spans(docs: DataFrame, words: int, seed: int = 4) -> DataFrame:
     later = (common.join(distinct.filter("places > 1").select("content", "first"), "content").filter(place > F.col("first"))
              .select("doc", "start", "size"))
     edges = windows(docs, branching_paths(distinct), _word_reader, words)
-    first = edges.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    single = edges.join(first, "edge").filter(place > F.col("first")).select("doc", "start", F.lit(1).alias("size"))
+    first = F.first(place).over(Window.partitionBy("edge").orderBy("doc", "start"))
+    single = edges.withColumn("first", first).filter(place > F.col("first")).select("doc", "start", F.lit(1).alias("size"))
     return later.unionByName(single)
 
 
