@@ -218,3 +218,33 @@ def payout_enrichment(roster: DataFrame, new_hires: DataFrame) -> DataFrame:
         F.when(from_roster, F.col("cost_center")).when(F.col("_h"), F.col("h_cc"))
         .otherwise(F.lit("999999")).alias("cost_center"),
     )
+
+
+def payout_ledger(payouts: DataFrame) -> DataFrame:
+    """Two postings for each payout: the employer share as credit, the employee share as debit, even at 0.00."""
+    zero = F.lit(0).cast(MONEY)
+    postings = F.array(
+        F.struct(F.col("employer_account").alias("account"), zero.alias("debit"), F.col("employer").alias("credit")),
+        F.struct(F.col("employee_account").alias("account"), F.col("employee").alias("debit"), zero.alias("credit")))
+    return payouts.select(*KEY, "cost_center", F.inline(postings)).select(*KEY, "account", "cost_center", "debit", "credit")
+
+
+def paid_days_distribution(payouts: DataFrame) -> DataFrame:
+    """Headcount per period and number of paid days."""
+    return payouts.groupBy("period", F.col("paid_days").alias("days")).agg(F.count(F.lit(1)).alias("employees"))
+
+
+def run_metrics(payouts: DataFrame, roster: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Per roster period: employees analysed (on no list), eligible, excluded and invalid, and the money sums."""
+    listed = active_rows(exclusions).select(*KEY).distinct()
+    analysed = (active_rows(roster).select(*KEY).distinct().join(listed, KEY, "left_anti")
+                .groupBy("period").agg(F.count(F.lit(1)).alias("analysed")))
+    paid = payouts.groupBy("period").agg(
+        F.count(F.lit(1)).alias("eligible"),
+        F.count_if((F.col("paid_days") > F.col("union_days")) | (F.col("total") == 0)).alias("invalid"),
+        *[F.sum(c).cast(MONEY).alias(c) for c in ("total", "employer", "employee")])
+    known = {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("analysed", "eligible", "invalid")}
+    money = [F.coalesce(c, F.lit(0).cast(MONEY)).alias(c) for c in ("total", "employer", "employee")]
+    return (roster.select("period").distinct().join(analysed, "period", "left").join(paid, "period", "left")
+            .select("period", known["analysed"].alias("analysed"), known["eligible"].alias("eligible"),
+                    (known["analysed"] - known["eligible"]).alias("excluded"), known["invalid"].alias("invalid"), *money))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.operators import headcount, profiling
 from sheetwise.operators import payouts as pay
-from sheetwise.operators import profiling
 from sheetwise.operators import quality as q
 from sheetwise.operators.calendar import region_calendar, spans_business_days
 from sheetwise.operators.eligibility import eligibility, eligibility_report, payable
@@ -191,3 +191,35 @@ __all__ = [
 def benefit_cost_by_state(spark: SparkSession, root: str) -> DataFrame:
     """What the full-policy benefit costs per period and state: headcount, days, total and the two shares."""
     return pay.payouts_by(full_payouts(spark, root), ["period", "state"])
+
+
+def decided_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Payouts of everyone found payable, with listed employees excluded by reason and no business days."""
+    ld = loaded(spark, root, ("roster", "new_hires"))
+    return pay.price(decisions(spark, root), enrichment=pay.payout_enrichment(ld["roster"], ld["new_hires"]))
+
+
+def payout_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger postings of all payouts, written as their own table by period."""
+    out = run_dir(spark, "payout_ledger")
+    pay.payout_ledger(decided_payouts(spark, root)).write.partitionBy("period").parquet(f"{out}/postings")
+    schema = "period string, employee_id long, account string, cost_center string, debit decimal(18,2), credit decimal(18,2)"
+    written = spark.read.schema(schema).parquet(f"{out}/postings")
+    return written.select("period", "employee_id", "account", "cost_center", "debit", "credit")
+
+
+def paid_days_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How many employees are paid for how many days in each period."""
+    return pay.paid_days_distribution(pay.price(decisions(spark, root)))
+
+
+def run_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Employees analysed, paid, excluded and invalid in each period, with the money totals."""
+    ld = loaded(spark, root, ("roster", "exclusion_rows"))
+    return pay.run_metrics(pay.price(decisions(spark, root)), ld["roster"], ld["exclusion_rows"])
+
+
+def headcount_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Hires, leavers and roster size of each period, reconciled with the roster before."""
+    ld = loaded(spark, root, ("roster", "new_hires", "leavers"))
+    return headcount.headcount_flow(ld["roster"], ld["new_hires"], ld["leavers"])
