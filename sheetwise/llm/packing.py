@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm.tokens import token_pieces
+from sheetwise.session import run_dir
 from sheetwise.sources.tables import read_table
 
 
@@ -106,11 +107,21 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_rows: int = 2
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Pack all documents of a folder into sequences of at most 4096 tokens."""
-    return packed_texts(read_table(spark, root, "documents"))
+    """Pack all documents of a folder into sequences of at most 4096 tokens; a checksum stands for each piece's ids."""
+    packed = packed_texts(read_table(spark, root, "documents"))
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def packed_texts(docs: DataFrame, tokenizer: str | None = None, capacity: Capacity = Capacity()) -> DataFrame:
-    """Encode ``docs`` and pack them; returns each piece's place and a checksum of its token ids."""
-    pieces = token_pieces(docs, tokenizer, capacity.tokens)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    """Encode ``docs`` and pack them; returns each piece with its place and its token ids.
+
+    The ids of a sequence are those of its pieces in the order of ``offset``. Only the lengths travel
+    through packing; the ids wait in compressed files in the shared folder and join their places
+    afterwards, by a number that each piece has for itself.
+    """
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "packing")
+    numbered = token_pieces(docs, tokenizer, capacity.tokens).withColumn("row", F.monotonically_increasing_id())
+    numbered.write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.parquet(path)
+    places = pack(pieces.select("row", "length"), capacity).drop("length").checkpoint()
+    return pieces.join(places, "row").select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")

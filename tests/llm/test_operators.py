@@ -17,6 +17,7 @@ from sheetwise.llm import mixing, packing, quality, recipes, suffixes, token_fil
 from sheetwise.llm.near_copies import near_copies
 from sheetwise.llm.neighbours import GraphSettings, nearest_vectors
 from sheetwise.llm.tokens import default_tokenizer
+from sheetwise.sources.tables import read_table
 
 SCHEMA = "doc_id long, text string, source string, keep_id long, kept string"
 
@@ -156,7 +157,7 @@ def test_packing_keeps_every_piece(docs, texts, empty):
     sequences: dict[int, list] = {}
     for p in places:
         part = ids[p["doc_id"]][4 * p["start"]:4 * (p["start"] + p["length"])]
-        assert p["ids_crc32"] == zlib.crc32(part) and p["length"] == len(part) // 4 <= 4096
+        assert p["ids"] == part and p["length"] == len(part) // 4 <= 4096
         sequences.setdefault(p["sequence_id"], []).append((p["offset"], p["length"]))
     assert sum(p["length"] for p in places) == sum(len(i) // 4 for i in ids.values())
     for parts in sequences.values():
@@ -168,6 +169,14 @@ def test_packing_keeps_every_piece(docs, texts, empty):
     assert packing.packed_texts(empty).count() == 0
 
 
+def test_packed_checksums_are_those_of_the_ids(spark, odd):
+    ids = token_ids({row["doc_id"]: row["text"] for row in read_table(spark, odd, "documents").dropDuplicates(["doc_id"]).collect()})
+    places = packing.packed_documents(spark, odd).dropDuplicates(["doc_id", "piece"]).collect()
+    assert {p["doc_id"] for p in places} == set(ids)
+    for p in places:
+        assert p["ids_crc32"] == zlib.crc32(ids[p["doc_id"]][4 * p["start"]:4 * (p["start"] + p["length"])])
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_packing_holds_all_three_limits(rule):
     lengths = np.random.default_rng(4).integers(1, 100, 500)
