@@ -85,9 +85,10 @@ def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, power: fl
              .withColumn("bucket", F.pmod(F.xxhash64("doc_id"), "buckets")).withColumn("order", order))
     within = Window.partitionBy("source", "bucket").orderBy("order", "doc_id")
     cut = dealt.withColumn("local", F.floor((F.sum("size").over(within) - F.col("size")) / block_size))
-    cut = (cut.withColumn("local", F.dense_rank().over(Window.partitionBy("source", "bucket").orderBy("local")) - 1)
-           .select("doc_id", "source", "bucket", "local").checkpoint())
-    counts = cut.groupBy("source", "bucket").agg((F.max("local") + 1).alias("blocks"))
+    cut = cut.select("doc_id", "source", "bucket", "local", "size").checkpoint()
+    # A document counts for all the blocks it fills.
+    counts = cut.groupBy("source", "bucket").agg(
+        F.greatest(F.max("local") + 1, F.ceil(F.sum("size") / block_size)).alias("blocks"))
     before = counts.withColumn("before", F.sum("blocks").over(Window.partitionBy("source").orderBy("bucket")) - F.col("blocks"))
     totals = {row["source"]: row["blocks"] for row in counts.groupBy("source").agg(F.sum("blocks").alias("blocks")).collect()}
 

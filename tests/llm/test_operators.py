@@ -202,6 +202,18 @@ def test_mix_uses_every_document(docs, texts, empty):
     assert mixing.mixed(docs).columns == docs.columns
 
 
+def test_long_documents_fill_all_their_blocks(spark):
+    # Made-up texts: one source of few long texts beside one of many short texts, equal in volume.
+    rows = [(i, "a" * 50_000, "long") for i in range(20)] + [(100 + i, "b" * 500, "short") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.mix_plan(docs, block_size=1000).orderBy("slot").collect()
+    assert len(plan) == len(rows)
+    volume = {"long": 0, "short": 0}
+    for row in plan:
+        volume[row["source"]] += 50_000 if row["source"] == "long" else 500
+        assert abs(volume["long"] - volume["short"]) <= 50_000 + 2 * 1000
+
+
 def test_quality_on_unseen_documents(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdef", k=5)) for _ in range(3000)]
