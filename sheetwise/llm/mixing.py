@@ -1,10 +1,10 @@
 """Mix sources to target weights by Pfair scheduling.
 
-Each source's documents are cut into blocks of about equal size. Block j of a source with weight w is
-released at j / w and due at (j + 1) / w, and the earliest deadline among released blocks goes next.
-At every point of the mix each source is then less than one block away from its target share. With
-weights as multiples of 1 / cycle the schedule repeats after ``cycle`` blocks, so one cycle is planned
-once and every block finds its place by itself.
+Each source's documents, laid end to end, are cut into blocks of equal size. Block j of a source with
+weight w is released at j / w and due at (j + 1) / w, and the earliest deadline among released blocks
+goes next. At every point of the mix each source is then less than one block away from its target
+share, however long the mix is. A document goes where the block it begins in goes; the blocks that a
+long document also fills stay empty, so the other sources catch up with it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -34,72 +35,85 @@ def blocks_per_cycle(weights: dict[str, float], cycle: int) -> dict[str, int]:
     return shares
 
 
-def schedule(shares: dict[str, int]) -> list[str]:
-    """The source of each block of one cycle, earliest deadline first among the released."""
+def schedule(shares: dict[str, int], slots: int | None = None) -> list[str]:
+    """The source of each of the first ``slots`` blocks (by default one cycle), earliest deadline first among the released."""
     cycle = sum(shares.values())
     waiting = [(0, source, 0) for source in sorted(shares)]
     heapq.heapify(waiting)
     ready: list[tuple[int, str, int]] = []
     order = []
-    for now in range(cycle):
+    for now in range(cycle if slots is None else slots):
         while waiting and waiting[0][0] <= now:
             _, source, block = heapq.heappop(waiting)
             heapq.heappush(ready, (-(-(block + 1) * cycle // shares[source]), source, block))
         _, source, block = heapq.heappop(ready)
         order.append(source)
-        if block + 1 < shares[source]:
-            heapq.heappush(waiting, ((block + 1) * cycle // shares[source], source, block + 1))
+        heapq.heappush(waiting, ((block + 1) * cycle // shares[source], source, block + 1))
     return order
 
 
+def block_places(shares: dict[str, int], blocks: dict[str, int], slots: int) -> dict[str, np.ndarray]:
+    """The slot of each of a source's ``blocks``; last blocks that are due after ``slots`` follow at the end."""
+    names = sorted(shares)
+    number = {source: n for n, source in enumerate(names)}
+    order = np.fromiter((number[source] for source in schedule(shares, slots)), np.int32, slots)
+    by_source = np.argsort(order, kind="stable")
+    cuts = np.searchsorted(order[by_source], np.arange(len(names) + 1))
+    places, end = {}, slots
+    for source, a, b in zip(names, cuts[:-1], cuts[1:], strict=True):
+        late = max(0, blocks[source] - int(b - a))
+        places[source] = np.append(by_source[a:b], np.arange(end, end + late))[:blocks[source]]
+        end += late
+    return places
+
+
 def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.9,
-             block_size: int = 100_000, cycle: int = 1000, bucket_rows: int = 20_000) -> DataFrame:
+             block_size: int = 100_000, cycle: int = 10**12, bucket_rows: int = 20_000) -> DataFrame:
     """Order documents (doc_id, text, source) so that every stretch of the mix has the target weights.
 
-    Weights are shares of characters by source; by default each source's size to the ``power``, which
-    lifts small sources. Every document is used at least once. A source whose blocks run out before the
-    others' starts again with its first block, until all have been used, so no document is dropped
-    and the shares hold to the end. Returns one row per use: ``slot`` (the block's place in the mix),
-    ``source``, doc_id and ``turn`` (0 for the first use). Null sources count as the source ''; null
-    texts have size 0; rows with one doc_id move together; an empty table gives an empty plan.
+    Weights are shares of characters by source, kept as multiples of 1 / ``cycle``; by default each
+    source's size to the ``power``, which lifts small sources. The mix is as long as it takes to use every
+    document once; a source that runs out before starts again with its first document, so no document is
+    dropped and the shares hold to the end. Returns one row per use: ``slot`` (the block's place in the
+    mix), ``source``, doc_id and ``turn`` (0 for the first use). Null sources count as the source '';
+    null texts have size 0, and sources without any text are used once; rows with one doc_id move
+    together; an empty table gives an empty plan. Blocks are scheduled on the driver, one by one.
     """
     spark = docs.sparkSession
     units = (docs.groupBy("doc_id").agg(F.min(F.coalesce("source", F.lit(""))).alias("source"),
                                         F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size")).checkpoint())
-    # One row for each source; blocks_per_cycle refuses more sources than a cycle has blocks.
-    facts = {row["source"]: row for row in units.groupBy("source").agg(
-        F.count("*").alias("n"), F.sum("size").alias("size")).limit(cycle + 1).collect()}
+    facts = {row["source"]: row for row in units.groupBy("source").agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
     if not facts:
         return spark.createDataFrame([], f"slot long, source string, doc_id {docs.schema['doc_id'].dataType.simpleString()}, turn long")
     if weights is None:
         weights = {source: max(row["size"], 1) ** power for source, row in facts.items()}
     shares = blocks_per_cycle({source: weights[source] for source in facts}, cycle)
-    places: dict[str, list[int]] = {source: [] for source in shares}
-    for slot, source in enumerate(schedule(shares)):
-        places[source].append(slot)
-
-    # Large sources are cut into buckets, whose blocks are numbered one bucket after the other.
-    buckets = spark.createDataFrame([(s, -(-row["n"] // bucket_rows)) for s, row in facts.items()], "source string, buckets long")
-    order = F.xxhash64("doc_id", F.lit("order"))
-    dealt = (units.join(F.broadcast(buckets), "source")
-             .withColumn("bucket", F.pmod(F.xxhash64("doc_id"), "buckets")).withColumn("order", order))
+    # The length of the mix in characters, and each source's part of it.
+    length = max(-(-row["size"] * cycle // shares[source]) for source, row in facts.items())
+    parts = {source: max(row["size"], length * shares[source] // cycle) if row["size"] else 0 for source, row in facts.items()}
+    blocks = {source: max(1, -(-part // block_size)) for source, part in parts.items()}
+    places = block_places(shares, blocks, -(-length // block_size))
+
+    # Large sources are cut into buckets, which lie one after the other.
+    sources = spark.createDataFrame([(s, -(-row["n"] // bucket_rows), row["size"], parts[s], blocks[s]) for s, row in facts.items()],
+                                    "source string, buckets long, total long, part long, blocks long")
+    dealt = (units.join(F.broadcast(sources), "source")
+             .withColumn("bucket", F.pmod(F.xxhash64("doc_id"), "buckets")).withColumn("order", F.xxhash64("doc_id", F.lit("order"))))
+    sizes = dealt.groupBy("source", "bucket").agg(F.sum("size").alias("filled"))
+    before = sizes.select("source", "bucket", (F.sum("filled").over(Window.partitionBy("source").orderBy("bucket")) - F.col("filled")).alias("before"))
     within = Window.partitionBy("source", "bucket").orderBy("order", "doc_id")
-    cut = dealt.withColumn("local", F.floor((F.sum("size").over(within) - F.col("size")) / block_size))
-    cut = cut.select("doc_id", "source", "bucket", "local", "size").checkpoint()
-    # A document counts for all the blocks it fills.
-    counts = cut.groupBy("source", "bucket").agg(
-        F.greatest(F.max("local") + 1, F.ceil(F.sum("size") / block_size)).alias("blocks"))
-    before = counts.withColumn("before", F.sum("blocks").over(Window.partitionBy("source").orderBy("bucket")) - F.col("blocks"))
-    totals = {row["source"]: row["blocks"] for row in counts.groupBy("source").agg(F.sum("blocks").alias("blocks")).collect()}
-
-    end = max((n - 1) // shares[s] * cycle + places[s][(n - 1) % shares[s]] + 1 for s, n in totals.items())
-    rows = [(s, totals[s], shares[s], end // cycle * shares[s] + sum(p < end % cycle for p in places[s]), places[s]) for s in totals]
-    plan = spark.createDataFrame(rows, "source string, total long, share long, uses long, places array<long>")
-    used = (cut.join(before, ["source", "bucket"]).join(F.broadcast(plan), "source")
-            .withColumn("block", F.col("before") + F.col("local"))
-            .withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.expr("(uses - 1 - block) div total"))))
-            .withColumn("nth", F.col("block") + F.col("turn") * F.col("total")))
-    return used.select(F.expr(f"(nth div share) * {cycle} + places[int(nth % share)]").alias("slot"), "source", "doc_id", "turn")
+    laid = (dealt.withColumn("local", F.sum("size").over(within) - F.col("size")).join(before, ["source", "bucket"])
+            .withColumn("start", F.col("before") + F.col("local")))
+
+    # A document is used as often as its source's part of the mix begins it anew.
+    last = F.expr("if(total > 0, greatest((part - 1 - start) div total, 0), 0)")
+    used = (laid.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            .withColumn("block", F.expr(f"least((start + turn * total) div {block_size}, blocks - 1)")))
+    row_blocks = 1000
+    rows = [(s, n, p[at:at + row_blocks].tolist()) for s, p in places.items() for n, at in enumerate(range(0, len(p), row_blocks))]
+    plan = spark.createDataFrame(rows, "source string, nth long, places array<long>")
+    return (used.withColumn("nth", F.expr(f"block div {row_blocks}")).join(F.broadcast(plan), ["source", "nth"])
+            .select(F.expr(f"places[int(block % {row_blocks})]").alias("slot"), "source", "doc_id", "turn"))
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:

@@ -206,7 +206,7 @@ def test_long_documents_fill_all_their_blocks(spark):
     # Made-up texts: one source of few long texts beside one of many short texts, equal in volume.
     rows = [(i, "a" * 50_000, "long") for i in range(20)] + [(100 + i, "b" * 500, "short") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    plan = mixing.mix_plan(docs, block_size=1000).orderBy("slot").collect()
+    plan = mixing.mix_plan(docs, block_size=1000, bucket_rows=300).orderBy("slot").collect()
     assert len(plan) == len(rows)
     volume = {"long": 0, "short": 0}
     for row in plan:
@@ -214,6 +214,23 @@ def test_long_documents_fill_all_their_blocks(spark):
         assert abs(volume["long"] - volume["short"]) <= 50_000 + 2 * 1000
 
 
+def test_small_sources_do_not_repeat_with_the_length_of_the_mix(spark):
+    # Made-up texts: 3,000 blocks of one source, and single short documents without a source or with a rare one.
+    rows = [(i, "a" * 1000, "large") for i in range(3000)] + [(5000, "b" * 900, None), (5001, None, "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    uses = Counter(row["doc_id"] for row in mixing.mix_plan(docs, block_size=1000).collect())
+    assert set(uses) == {row[0] for row in rows} and uses[5001] == 1
+    assert uses[5000] <= 3 and all(uses[i] == 1 for i in range(3000))
+
+
+def test_true_weights_hold_over_a_long_schedule():
+    weights = {"a": 0.61234, "b": 0.3, "c": 0.08761, "d": 0.00005}
+    counts = dict.fromkeys(weights, 0)
+    for now, source in enumerate(mixing.schedule(mixing.blocks_per_cycle(weights, 10**12), 50_000), start=1):
+        counts[source] += 1
+        assert all(abs(counts[s] - now * w) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_quality_on_unseen_documents(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdef", k=5)) for _ in range(3000)]
