@@ -2,9 +2,10 @@
 
 The graph starts from random partitions, whose vectors are compared among themselves. Then, in turns,
 the neighbours of each node are introduced to each other through joins, and every node keeps the best
-it has met. Vectors are padded by one component so that all have equal length; their nearest neighbours
-are then those of largest inner product. A query starts at its own node and keeps expanding the best
-nodes it has seen.
+it has met, until few edges change. Vectors are padded by one component so that all have equal length;
+among vectors of similar length the nearest are then those of largest inner product. Distances don't change when the mean
+is taken off, which keeps the random planes amid the vectors. A query starts at its own node and expands
+the best nodes it has seen, until it has expanded them all.
 """
 
 from __future__ import annotations
@@ -23,18 +24,18 @@ from sheetwise.sources.tables import read_table
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``degree`` neighbours for each node; ``trees`` partitions of ``leaf`` vectors; then ``turns`` of joins.
+    """``degree`` neighbours for each node; ``trees`` partitions of ``leaf`` vectors; then turns of joins.
 
-    A search expands the best ``width`` unexpanded nodes in each of ``steps``.
+    The turns end when at most the share ``unsettled`` of all edges is new. A search ends when the best
+    ``width`` nodes it has seen are all expanded.
     """
 
     degree: int = 32
     trees: int = 12
     leaf: int = 2000
-    turns: int = 3
+    unsettled: float = 0.01
     met: int = 40
-    width: int = 16
-    steps: int = 4
+    width: int = 48
 
 
 def usable(vector: Column) -> Column:
@@ -47,6 +48,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Half the squared distance of each pair, negative."""
+    return left @ right.T - np.einsum("ij,ij->i", left, left)[:, None] / 2 - np.einsum("ij,ij->i", right, right) / 2
+
+
 def _best(keys: np.ndarray, matrix: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """Each row's ``count`` largest finite entries as (row key, column key, value)."""
     count = min(count, matrix.shape[1])
@@ -97,7 +103,7 @@ def _first_edges(points: DataFrame, size: int, count: int, settings: GraphSettin
     def leaves(held: list) -> Iterator[pa.RecordBatch]:
         nodes, vectors = (np.concatenate(x) for x in zip(*held, strict=True))
         for at in range(0, len(nodes), 500):
-            likeness = vectors[at:at + 500] @ vectors.T
+            likeness = _likeness(vectors[at:at + 500], vectors)
             likeness[np.arange(len(likeness)), np.arange(at, at + len(likeness))] = -np.inf
             count = min(settings.degree // 2, len(nodes))
             best = np.argpartition(-likeness, count - 1, axis=1)[:, :count]
@@ -106,7 +112,8 @@ def _first_edges(points: DataFrame, size: int, count: int, settings: GraphSettin
             yield _edges(np.repeat(nodes[at:at + 500], count).reshape(-1, count)[keep], nodes[best][keep], values[keep])
 
     dealt = points.mapInArrow(coded, "code long, node long, point array<float>")
-    return dealt.repartition("code").sortWithinPartitions("code", F.xxhash64("node")).mapInArrow(compared, _EDGES)
+    # Each code belongs to one tree, so partitions above the leaf size are cut differently in every tree.
+    return dealt.repartition("code").sortWithinPartitions("code", F.xxhash64("node", "code")).mapInArrow(compared, _EDGES)
 
 
 def _nearest(edges: DataFrame, degree: int) -> DataFrame:
@@ -144,7 +151,7 @@ def _introduced(graph: DataFrame, points: DataFrame, settings: GraphSettings) ->
         vectors, found = _matrix(table.column(4)), []
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b - a > 1 and new[a:b].any():
-                likeness = vectors[a:b] @ vectors[a:b].T
+                likeness = _likeness(vectors[a:b], vectors[a:b])
                 skip = ~(new[a:b, None] | new[None, a:b]) | (likeness <= worst[a:b, None])
                 np.fill_diagonal(skip, True)
                 likeness[skip] = -np.inf
@@ -156,43 +163,80 @@ def _introduced(graph: DataFrame, points: DataFrame, settings: GraphSettings) ->
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(met, _EDGES)
 
 
+def _centred(points: DataFrame) -> DataFrame:
+    """The points with their mean taken off."""
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                total = _matrix(batch.column(0)).sum(axis=0, dtype=float)
+                yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total), pa.array(np.full(len(total), batch.num_rows))],
+                                      names=["at", "total", "n"])
+
+    sums = points.select("point").mapInArrow(summed, "at long, total double, n long").groupBy("at")
+    mean = np.array([row["mean"] for row in sums.agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("at").collect()])
+
+    def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rest = (_matrix(batch.column(1)) - mean).astype(np.float32)
+                ends = pa.array(np.arange(0, rest.size + 1, rest.shape[1], dtype=np.int32))
+                yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(ends, pa.array(rest.ravel()))], names=["node", "point"])
+
+    return points.select("node", "point").mapInArrow(moved, "node long, point array<float>").checkpoint()
+
+
 def neighbour_graph(points: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
     """NN-descent graph (node, other, likeness) of vectors of equal length (node, point)."""
+    points = _centred(points)
     count, size = points.agg(F.count("*"), F.max(F.size("point"))).first()
     first = _first_edges(points, size or 0, count, settings).withColumn("new", F.lit(True))
     graph = _nearest(first, settings.degree).checkpoint()
-    for _ in range(settings.turns):
+    while graph.filter("new").count() > settings.unsettled * graph.count():
         more = _introduced(graph, points, settings).withColumn("new", F.lit(True))
         graph = _nearest(graph.withColumn("new", F.lit(False)).unionByName(more), settings.degree).checkpoint()
     return graph.select("node", "other", "likeness")
 
 
-def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add the inner product, in double precision, to pairs (query, node)."""
+def _multiplied(pairs: DataFrame) -> DataFrame:
+    """The inner product, in double precision, of pairs (query, node, left, right)."""
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.einsum("ij,ij->i", _matrix(batch.column(2)).astype(float), _matrix(batch.column(3)).astype(float))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(scores)], names=["query", "node", "score"])
 
+    return pairs.select("query", "node", "left", "right").mapInArrow(multiplied, "query long, node long, score double")
+
+
+def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add the inner product to pairs (query, node)."""
     full = (pairs.join(vectors.select("node", F.col("vector").alias("right")), "node")
             .join(vectors.select(F.col("node").alias("query"), F.col("vector").alias("left")), "query"))
-    return full.select("query", "node", "left", "right").mapInArrow(multiplied, "query long, node long, score double")
+    return _multiplied(full)
 
 
 def greedy_search(queries: DataFrame, graph: DataFrame, vectors: DataFrame, settings: GraphSettings) -> DataFrame:
-    """All nodes that each query (column query, a node of the graph) has met, with scores."""
+    """All nodes that each query (column query, a node of the graph) has met, with scores.
+
+    Vectors much longer than the others have large products with many but are near none of them in the
+    graph, so every query meets the longest ``width`` vectors at the start.
+    """
     ties = graph.select("node", "other").unionByName(graph.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
     start = queries.join(graph.select(F.col("node").alias("query"), F.col("other").alias("node")), "query")
     seen = _scored(start.select("query", "node").unionByName(queries.select("query", F.col("query").alias("node"))), vectors)
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    longest = vectors.orderBy(F.desc(square), "node").limit(settings.width).select("node", F.col("vector").alias("right"))
+    asked = queries.join(vectors.select(F.col("node").alias("query"), F.col("vector").alias("left")), "query")
+    seen = seen.unionByName(_multiplied(asked.crossJoin(F.broadcast(longest)))).dropDuplicates(["query", "node"])
     seen = seen.withColumn("done", F.col("query") == F.col("node")).checkpoint()
-    for _ in range(settings.steps):
-        order = Window.partitionBy("query").orderBy("done", F.desc("score"), "node")
+    while True:
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
         ranked = seen.withColumn("next", ~F.col("done") & (F.row_number().over(order) <= settings.width)).checkpoint()
+        if ranked.filter("next").isEmpty():
+            return seen.select("query", "node", "score")
         ahead = ranked.filter("next").select("query", "node").join(ties, "node").select("query", F.col("other").alias("node")).distinct()
         fresh = ahead.join(ranked.select("query", "node"), ["query", "node"], "left_anti")
         seen = (ranked.select("query", "node", "score", (F.col("done") | F.col("next")).alias("done"))
                 .unionByName(_scored(fresh, vectors).withColumn("done", F.lit(False))).checkpoint())
-    return seen.select("query", "node", "score")
 
 
 def nearest_vectors(rows: DataFrame, queries: Column, count: int = 20, settings: GraphSettings = GraphSettings()) -> DataFrame:

@@ -271,3 +271,20 @@ def test_neighbours_against_all_pairs(spark):
         hits += len(set(near) & set(np.lexsort((np.arange(600), -scores))[:10].tolist()))
     assert len(found) == 30 and hits >= 0.9 * 300
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_neighbours_in_a_skewed_table(spark):
+    # Made-up vectors of length 1: a third lie close together, and one more is a hundred times as long.
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((6000, 16))
+    vectors[:2000] = vectors[0] + 0.05 * vectors[:2000]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[5999] *= 100
+    vectors = vectors.astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    hits = 0
+    for row in nearest_vectors(table, F.col("vec_id") % 60 == 0, 10, GraphSettings(leaf=50, trees=4)).collect():
+        scores = vectors.astype(float) @ vectors[row["query_id"]].astype(float)
+        scores[row["query_id"]] = -np.inf
+        hits += row["score"] >= np.sort(scores)[-10] - 1e-9
+    assert hits >= 0.95 * 1000
