@@ -159,7 +159,7 @@ def _pair_distances(cells: pa.Table, sources: pa.Table) -> pa.Table:
                      "item": names.take(pa.array(other)), "value": np.concatenate(values)})
 
 
-def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, slice_cells: int = 2_000_000) -> DataFrame:
+def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10, slice_cells: int = 200_000) -> DataFrame:
     """Compare the sources of each language of ``docs`` (lang, source, text) by their terms.
 
     Terms are runs of letters A-Z, a-z and of characters beyond ASCII, A-Z lower-cased; those in ``least_docs``
