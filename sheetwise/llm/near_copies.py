@@ -8,7 +8,6 @@ the full shingle sets.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -64,13 +63,6 @@ def signature(members: np.ndarray, size: int) -> np.ndarray:
     return least
 
 
-def sketch(coordinates: np.ndarray) -> np.ndarray:
-    """The two lowest bits of each coordinate, 32 coordinates in a number; the last is filled with zeros."""
-    bits = np.zeros(-(-len(coordinates) // 32) * 32, dtype=np.uint64)
-    bits[:len(coordinates)] = coordinates & np.uint32(3)
-    return np.bitwise_or.reduce(bits.reshape(-1, 32) << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
-
-
 def parities(members: np.ndarray) -> np.ndarray:
     """Whether an odd number of members falls on each of 1,024 places, 64 places in a number.
 
@@ -93,50 +85,32 @@ def _unpacked(name: str, size: int) -> list[Column]:
     return [F.coalesce(F.col(name)[at], F.lit(0).cast("long")).alias(f"{name}_{at}") for at in range(size)]
 
 
-def _may_link(left: str, right: str, settings: NearCopySettings) -> Column:
-    """Whether two sketches agree as often as those of similar enough sets do, less four deviations."""
-    size = settings.bands * settings.rows
-    numbers = -(-size // 32)
-    agree = F.lit(size - 32 * numbers)
-    for at in range(numbers):
-        other = F.col(f"{left}.sketch_{at}").bitwiseXOR(F.col(f"{right}.sketch_{at}"))
-        agree += F.bit_count(F.bitwise_not(other.bitwiseOR(F.shiftrightunsigned(other, 1)))
-                             .bitwiseAND(F.lit(0x5555555555555555)))
-    chance = 0.25 + 0.75 * settings.percent / 100
-    return agree >= math.floor(size * chance - 4 * math.sqrt(size * chance * (1 - chance)))
-
-
 def _signatures(docs: DataFrame, settings: NearCopySettings) -> DataFrame:
-    """Each row's id, set size, set key (a 128-bit hash of the set), one number for each band, sketch and parities."""
+    """Each row's id, set size, set key (a 128-bit hash of the set), one number for each band, and parities."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, places = WordNumbers(), np.arange(1, settings.bands + 1, dtype=np.uint64)
         for batch in batches:
-            sizes, keys, bands, sketches, maps = [], [], [], [], []
+            sizes, keys, bands, maps = [], [], [], []
             for text in batch.column(1):
                 members = shingles(text.as_py(), numbers, settings.words)
                 sizes.append(len(members))
                 keys.append(xxhash.xxh3_128_digest(members.tobytes()))
                 if len(members):
-                    whole = signature(members, settings.bands * settings.rows)
-                    rows = whole.reshape(settings.bands, settings.rows)
+                    rows = signature(members, settings.bands * settings.rows).reshape(settings.bands, settings.rows)
                     band = places
                     for column in rows.T:
                         band = mixed(band * _BAND + column)
                     bands.append(band.view(np.int64))
-                    sketches.append(sketch(whole).view(np.int64))
                     maps.append(parities(members).view(np.int64))
                 else:
-                    sketches.append(None)
                     maps.append(None)
                     bands.append(np.empty(0, dtype=np.int64))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                                   pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
-                                   pa.array(maps, pa.list_(pa.int64()))],
-                                  names=["id", "size", "key", "bands", "sketch", "parities"])
+                                   pa.array(bands, pa.list_(pa.int64())), pa.array(maps, pa.list_(pa.int64()))],
+                                  names=["id", "size", "key", "bands", "parities"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(signed, f"id {kind}, size long, key binary, bands array<long>, sketch array<long>, "
-                                 "parities array<long>")
+    return docs.mapInArrow(signed, f"id {kind}, size long, key binary, bands array<long>, parities array<long>")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -170,6 +144,19 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "left", "right").mapInArrow(confirmed, f"a {kind}, b {kind}")
 
 
+def _nearby_least(links: DataFrame, steps: int = 2) -> DataFrame:
+    """Name each linked node by the smallest node within a few steps, so nodes of equal name are connected.
+
+    Members of a group mostly link to the same few nodes, so two steps name most of a group alike at a
+    small part of the cost of whole components.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    named = both.groupBy("a").agg(F.least("a", F.min("b")).alias("component"))
+    for _ in range(steps - 1):
+        named = both.join(named.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("component").alias("component"))
+    return named.withColumnRenamed("a", "node")
+
+
 def _placed(shared: DataFrame, found: DataFrame) -> DataFrame:
     """Bucket members with the component that each belongs to so far."""
     return shared.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -194,17 +181,18 @@ def near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()
     Returns one row per row of ``docs``: the id, ``n_shingles``, ``component_id`` (smallest id of the
     group) and ``kept`` (whether the row's id is that one). Documents with equal sets are one node of
     the graph. In each bucket nodes are first compared with one of them only, in a few turns; pairs
-    that share a bucket but no component after that are then all compared, first by sketches and
-    parity maps and then in full, so groups of thousands of near copies need few full comparisons and no link is lost. Documents without words, null texts included, and
-    rows with a null id stay alone. Repeated ids count as one document; other columns are not read; an empty table gives an
-    empty result.
+    that share a bucket but aren't known to be connected after that are all compared, first by parity
+    maps, which rule out no similar pair, and then in full. So groups of thousands of near copies need few
+    full comparisons and no link between documents of one bucket is lost. Documents without words, null texts
+    included, and rows with a null id stay alone. Repeated ids count as one document; other columns are not
+    read; an empty table gives an empty result.
     """
     chosen = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     signed = _signatures(chosen, settings).checkpoint()
     linkable = signed.filter("size > 0 and id is not null")
     copies = with_group_facts(linkable.select("id", "size", "key"), ["key"], F.col("id"), "node", "copies", "id").checkpoint()
     nodes = linkable.join(copies.filter("id = node").select("id").distinct(), "id").select(F.col("id").alias("node"), "size", "bands",
-                                                                          "sketch", "parities")
+                                                                          "parities")
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     met = members.join(buckets, "bucket").checkpoint()
@@ -223,17 +211,15 @@ def near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()
     alone = shared.join(facts, "node").withColumn("component", F.col("node"))
     links = tested(_hub_pairs(alone, F.col("meets")))
     for turn in range(settings.turns):
-        placed = _placed(shared, components(links))
+        placed = _placed(shared, _nearby_least(links))
         links = links.unionByName(tested(_hub_pairs(placed, F.xxhash64("node", "bucket", F.lit(turn)))))
-    placed = _placed(shared, components(links))
+    placed = _placed(shared, _nearby_least(links))
     split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("bucket"))
-    filters = nodes.select("node", "size", *_unpacked("sketch", -(-settings.bands * settings.rows // 32)),
-                           *_unpacked("parities", _PARITIES // 64))
+    filters = nodes.select("node", "size", *_unpacked("parities", _PARITIES // 64))
     rest = placed.join(split, "bucket").join(filters, "node").checkpoint()
     across = (rest.alias("l").join(rest.alias("r"), "bucket")
-              .filter(F.expr("l.node < r.node and l.component != r.component")
-                      & _near_enough("l", "r", settings) & _may_link("l", "r", settings))
+              .filter(F.expr("l.node < r.node and l.component != r.component") & _near_enough("l", "r", settings))
               .select(F.col("l.node").alias("a"), F.col("r.node").alias("b")))
     whole = components(links.unionByName(tested(across)))
 
