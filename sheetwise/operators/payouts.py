@@ -19,7 +19,7 @@ from sheetwise.operators.common import pick_row
 from sheetwise.operators.eligibility import KEY, active_rows, executive_match, payable
 from sheetwise.operators.repair import listed_keys
 from sheetwise.policy import (
-    AMOUNT_BANDS, EMPLOYEE_ACCOUNT, EMPLOYER_ACCOUNT, EXCLUSION_LISTS, EXECUTIVE_KEYWORDS,
+    AMOUNT_BANDS, EMPLOYEE_ACCOUNT, EMPLOYER_ACCOUNT, EXECUTIVE_KEYWORDS,
     FLAT_DEFAULT_TIER, FLAT_TIERS,
 )
 
@@ -39,7 +39,7 @@ def flat_rate_payouts(
     roster: DataFrame,
     exclusion_rows: DataFrame,
     keywords: Sequence[str] = EXECUTIVE_KEYWORDS,
-    lists: Sequence[str] = EXCLUSION_LISTS,
+    lists: Sequence[str] | None = None,
     employer_share: str = "0.80",
 ) -> DataFrame:
     """Simplified run: every non-executive, non-listed employee per period at a flat union tier.
@@ -138,7 +138,6 @@ def payout_totals(payouts: DataFrame, periods: DataFrame | None = None) -> DataF
         F.sum("total").cast(MONEY).alias("total"),
         F.sum("employer").cast(MONEY).alias("employer"),
         F.sum("employee").cast(MONEY).alias("employee"),
-        F.avg("total").alias("_mean"),
         F.median(cents_total).alias("_median_cents"),
         F.avg("paid_days").alias("mean_days"),
     )
@@ -152,7 +151,7 @@ def payout_totals(payouts: DataFrame, periods: DataFrame | None = None) -> DataF
         F.coalesce("total", zero).alias("total"),
         F.coalesce("employer", zero).alias("employer"),
         F.coalesce("employee", zero).alias("employee"),
-        F.coalesce(cents(F.col("_mean")), zero).alias("mean_total"),
+        F.coalesce(cents(F.col("total").cast("decimal(38,12)") / F.col("employees")), zero).alias("mean_total"),
         F.coalesce(cents(F.col("_median_cents").cast("decimal(38,10)") / 100), zero).alias("median_total"),
         F.coalesce("mean_days", F.lit(0.0)).alias("mean_days"),
     )

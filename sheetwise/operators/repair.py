@@ -18,18 +18,19 @@ KEY = ("period", "employee_id")
 KEEP_FIRST_TABLES: tuple[str, ...] = ("roster", "vacation_rows", "leavers", "new_hires")
 
 
-def listed_keys(exclusion_rows: DataFrame, lists: Sequence[str] = EXCLUSION_LISTS) -> DataFrame:
-    """Distinct (period, employee_id) found on any of the given exclusion lists."""
-    return exclusion_rows.filter(F.col("list_name").isin(list(lists))).select(*KEY).distinct()
+def listed_keys(exclusion_rows: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
+    """Distinct (period, employee_id) found on any of the given exclusion lists, or on any list at all."""
+    rows = exclusion_rows if lists is None else exclusion_rows.filter(F.col("list_name").isin(list(lists)))
+    return rows.select(*KEY).distinct()
 
 
-def flag_listed(roster: DataFrame, exclusion_rows: DataFrame, lists: Sequence[str] = EXCLUSION_LISTS) -> DataFrame:
+def flag_listed(roster: DataFrame, exclusion_rows: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """Roster rows with a boolean ``listed`` column (a left join against the distinct listed keys)."""
     keys = listed_keys(exclusion_rows, lists).withColumn("listed", F.lit(True))
     return roster.join(keys, list(KEY), "left").withColumn("listed", F.coalesce("listed", F.lit(False)))
 
 
-def remove_listed(roster: DataFrame, exclusion_rows: DataFrame, lists: Sequence[str] = EXCLUSION_LISTS) -> DataFrame:
+def remove_listed(roster: DataFrame, exclusion_rows: DataFrame, lists: Sequence[str] | None = None) -> DataFrame:
     """Roster rows whose (period, employee_id) is on no exclusion list (a left-anti join)."""
     return roster.join(listed_keys(exclusion_rows, lists), list(KEY), "left_anti")
 

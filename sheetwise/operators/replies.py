@@ -80,3 +80,28 @@ def first_lines(df: DataFrame, text_col: str = "reply", id_col: str = "reply_id"
                         lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
     kept = F.filter(lines, lambda s: (s != "") & ~s.startswith("#"))
     return df.select(id_col, F.slice(kept, 1, n).alias("lines"))
+
+
+def reported_problems(replies: DataFrame) -> DataFrame:
+    """Data problems that replies report in their list ``problems``, per period, sheet and column.
+
+    An element counts if it is an object whose ``table`` and ``column`` are text; other elements, and replies
+    without an object by the outer-braces rule, give nothing. ``affected`` adds up the whole-number counts. A reply that
+    repeats another's period, agent, prompt kind and text is a retry and counts once.
+    """
+    def member(element: Column, name: str, kind: str, as_type: str) -> Column:
+        value = F.try_variant_get(element, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", as_type))
+
+    listed = F.try_variant_get(_as_object(outer_text(F.col("reply"))), "$.problems", "array<variant>")
+    found = F.transform(listed, lambda e: F.struct(
+        member(e, "table", "STRING", "string").alias("table_name"), member(e, "column", "STRING", "string").alias("column_name"),
+        F.coalesce(member(e, "count", "BIGINT", "long"), F.lit(0)).alias("count")))
+    named = F.filter(found, lambda r: r["table_name"].isNotNull() & r["column_name"].isNotNull())
+    retry = ["period", "agent", "prompt_kind", "text"]
+    # Only a digest of the text and the few reports are shuffled.
+    reports = (replies.select(*retry[:3], F.sha2("reply", 256).alias("text"), named.alias("reports"))
+               .filter(F.size("reports") > 0).dropDuplicates(retry).select(*retry, F.inline("reports")))
+    per_reply = reports.groupBy(*retry, "table_name", "column_name").agg(F.count("*").alias("reports"), F.sum("count").alias("affected"))
+    return per_reply.groupBy("period", "table_name", "column_name").agg(
+        F.sum("reports").alias("reports"), F.count("*").alias("replies"), F.sum("affected").alias("affected"))

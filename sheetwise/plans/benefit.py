@@ -20,6 +20,7 @@ from sheetwise.operators.repair import apply_repairs
 from sheetwise.plans.hr import _lookups, decisions, loaded, sheets
 from sheetwise.policy import DEFAULT_POLICY, BenefitPolicy
 from sheetwise.session import run_dir
+from sheetwise.sources.landing import with_typed
 from sheetwise.sources.tables import HR_TABLES, KEY_COLUMNS, KEYLESS_TABLES, read_table, read_tables
 
 PROFILE_TABLES = HR_TABLES + ("holidays", "passengers_train", "passengers_test", "model_replies")
@@ -215,11 +216,12 @@ def paid_days_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Employees analysed, paid, excluded and invalid in each period, with the money totals."""
-    ld = loaded(spark, root, ("roster", "exclusion_rows"))
-    return pay.run_metrics(pay.price(decisions(spark, root)), ld["roster"], ld["exclusion_rows"])
+    rows = {name: with_typed(sheet, name) for name, sheet in sheets(spark, root, ("roster", "exclusion_rows")).items()}
+    return pay.run_metrics(pay.price(decisions(spark, root)), rows["roster"], rows["exclusion_rows"])
 
 
 def headcount_flow(spark: SparkSession, root: str) -> DataFrame:
     """Hires, leavers and roster size of each period, reconciled with the roster before."""
-    ld = loaded(spark, root, ("roster", "new_hires", "leavers"))
-    return headcount.headcount_flow(ld["roster"], ld["new_hires"], ld["leavers"])
+    # Rows without a readable key still show that their period exists.
+    rows = {name: with_typed(sheet, name) for name, sheet in sheets(spark, root, ("roster", "new_hires", "leavers")).items()}
+    return headcount.headcount_flow(rows["roster"], rows["new_hires"], rows["leavers"])

@@ -54,3 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder; never reused."""
     return f"{shared_dir(spark)}/sheetwise/{job}/run-{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job that goes on where its last call on the same source ended."""
+    return f"{shared_dir(spark)}/sheetwise/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
