@@ -17,7 +17,7 @@ from sheetwise.operators import quality as q
 from sheetwise.operators.calendar import region_calendar, spans_business_days
 from sheetwise.operators.eligibility import eligibility, eligibility_report, payable
 from sheetwise.operators.repair import apply_repairs
-from sheetwise.plans.hr import _lookups, decisions, loaded, sheets
+from sheetwise.plans.hr import _lookups, decisions, landed, loaded, sheets
 from sheetwise.policy import DEFAULT_POLICY, BenefitPolicy
 from sheetwise.session import run_dir
 from sheetwise.sources.landing import with_typed
@@ -145,7 +145,7 @@ def monthly_benefit_run(spark: SparkSession, root: str, policy: BenefitPolicy =
     out = run_dir(spark, "monthly_benefit_run")
     check_gate(spark, root, out, policy)
     rates, days = _lookups(spark, root)
-    ld = loaded(spark, root)
+    ld = landed(spark, root, out)
     issues = q.all_issues(ld, rates, days)
     issues.write.mode("errorifexists").partitionBy("period").parquet(f"{out}/issues")
     written_issues = spark.read.parquet(f"{out}/issues")

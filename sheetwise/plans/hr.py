@@ -28,6 +28,13 @@ def loaded(spark: SparkSession, root: str, names=SHEET_TABLES) -> dict[str, Data
     return landing.load_sheets(sheets(spark, root, names))
 
 
+def landed(spark: SparkSession, root: str, out: str, names=SHEET_TABLES) -> dict[str, DataFrame]:
+    """The loaded sheets, typed and written once under ``out``, for jobs that read them many times."""
+    paths = landing.write_loaded(loaded(spark, root, names), f"{out}/sheets")
+    schemas = {name: sheet.schema for name, sheet in loaded(spark, root, names).items()}
+    return {name: spark.read.schema(schemas[name]).parquet(path).select(schemas[name].names) for name, path in paths.items()}
+
+
 def employee_key_clean(spark: SparkSession, root: str) -> DataFrame:
     """Raw matricula next to the cleaned employee id, for every row of every sheet."""
     return landing.employee_keys(sheets(spark, root))
@@ -120,13 +127,11 @@ def union_coverage_issues(spark: SparkSession, root: str) -> DataFrame:
     return q.union_coverage_issues(loaded(spark, root, ("roster",)), rates, days)
 
 
-def all_issues(spark: SparkSession, root: str) -> DataFrame:
-    rates, days = _lookups(spark, root)
-    return q.all_issues(loaded(spark, root), rates, days)
-
-
 def issue_summary(spark: SparkSession, root: str) -> DataFrame:
-    return q.issue_summary(all_issues(spark, root))
+    """Issues per period and severity, counted from the written issues report."""
+    out = run_dir(spark, "issue_summary")
+    q.all_issues(landed(spark, root, out), *_lookups(spark, root)).write.parquet(f"{out}/issues")
+    return q.issue_summary(spark.read.parquet(f"{out}/issues"))
 
 
 def repair_apply(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +149,9 @@ def repair_apply(spark: SparkSession, root: str) -> DataFrame:
 def validation_run(spark: SparkSession, root: str) -> DataFrame:
     """All checks on unrepaired sheets into one issues report (written), then the repairs (written)."""
     out = run_dir(spark, "validation_run")
-    issues = all_issues(spark, root)
-    issues.write.mode("errorifexists").parquet(f"{out}/issues")
-    repaired, counts = apply_repairs(loaded(spark, root), read_table(spark, root, "union_rates"))
+    sheets_read, (rates, days) = landed(spark, root, out), _lookups(spark, root)
+    q.all_issues(sheets_read, rates, days).write.mode("errorifexists").parquet(f"{out}/issues")
+    repaired, counts = apply_repairs(sheets_read, rates)
     for name, df in repaired.items():
         df.write.mode("errorifexists").parquet(f"{out}/repaired/{name}")
     counts.write.mode("errorifexists").parquet(f"{out}/repair_counts")

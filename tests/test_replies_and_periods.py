@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 
 from sheetwise.operators.repair import remove_listed
 from sheetwise.operators.replies import parse_replies, reported_problems
-from sheetwise.plans import benefit, replies
+from sheetwise.plans import benefit, hr, replies
 from sheetwise.sources.landing import landing_counts
 from sheetwise.sources.tables import HR_TABLES, SHEET_TABLES, read_table, read_tables
 
@@ -93,3 +94,15 @@ def test_any_list_removes_an_employee(spark):
     lists = spark.createDataFrame([("01", 1, "a new list")], "period string, employee_id long, list_name string")
     assert sorted(map(tuple, remove_listed(roster, lists).collect())) == [("01", 2), ("02", 1)]
     assert remove_listed(roster, lists, ["intern"]).count() == 3
+
+
+def test_all_checks_together_find_what_each_finds_alone(spark, odd):
+    found = sorted(map(str, hr.validation_run(spark, odd).collect()))
+    single = [hr.required_field_issues, hr.range_issues, hr.date_issues, hr.conflict_issues, hr.duplicate_key_issues,
+              hr.vacation_limit_issues, hr.union_coverage_issues]
+    rows = [r for job in single for r in job(spark, odd).collect()]
+    assert found == sorted(map(str, rows)) and found
+    summary = hr.issue_summary(spark, odd).collect()
+    counts = Counter((r["period"], r["severity"]) for r in rows)
+    assert {(r["period"], r["severity"]): r["issues"] for r in summary if r["issues"]} == counts
+    assert all(r["stop"] == bool(counts[r["period"], "critical"]) for r in summary)
