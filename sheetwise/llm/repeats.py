@@ -18,7 +18,7 @@ from sheetwise.llm.grams import gram_hashes, shared_paths
 
 #: Makes a reader of texts: a function from UTF-8 bytes to an array of numbers, one for each symbol.
 Reader = Callable[[], Callable[[bytes], np.ndarray]]
-_BATCH_BYTES = 2_000_000
+_BATCH_BYTES = 500_000
 #: Parts that the paths of one anchor are dealt to, at most 31.
 _PARTS = 16
 
