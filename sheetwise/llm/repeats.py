@@ -54,16 +54,14 @@ def paths(docs: DataFrame, reader: Reader, window: int, seed: int) -> DataFrame:
 
 
 def common_paths(found: DataFrame) -> DataFrame:
-    """Paths whose anchor stands in more than one place; no other path can hold a repeated window.
+    """Paths whose anchor stands in more than one row; no other path can hold a repeated window.
 
     The paths of an anchor are dealt to several parts by document, so a line that stands in a third of
-    all documents is spread over many tasks.
+    all documents is spread over many tasks. Only anchors and their counts travel to find the common ones.
     """
-    dealt = found.withColumn("part", F.pmod(F.hash("doc"), F.lit(_PARTS))).repartition("anchor", "part")
-    # The place takes in every column, so both sides of the join read one shuffle and paths are cut once.
-    place = F.xxhash64("doc", "start", "size", "content")
-    counted = dealt.groupBy("anchor", "part").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    common = (counted.select("anchor", F.expr("shiftleft(1, part)").alias("parts"), F.expr("if(low = high, 1, 2)").alias("n"))
+    dealt = found.withColumn("part", F.pmod(F.hash("doc"), F.lit(_PARTS)))
+    counted = dealt.groupBy("anchor", "part").agg(F.count("*").alias("n"))
+    common = (counted.select("anchor", F.expr("shiftleft(1, part)").alias("parts"), "n")
               .groupBy("anchor").agg(F.bit_or("parts").alias("parts"), F.sum("n").alias("n")).filter("n > 1")
               .select("anchor", F.explode(F.expr(f"filter(sequence(0, {_PARTS - 1}), p -> getbit(parts, p) = 1)")).alias("part")))
     return dealt.join(common, ["anchor", "part"]).drop("part").checkpoint()

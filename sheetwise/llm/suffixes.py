@@ -152,7 +152,7 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.select("anchor", "doc", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(searched, "doc long, start int, size int")
 
 
-def repeated_spans(docs: DataFrame, length: int, seed: int = 128, most_branches: int = 300) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int, seed: int = 128, most_branches: int = 3000) -> DataFrame:
     """Spans (doc, start, size) of places where ``length`` bytes start that also start anywhere else.
 
     Anchors with more than ``most_branches`` different surroundings would not fit into one task; their
