@@ -25,7 +25,6 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 class TemplateSettings:
     """A segment stands for itself if it holds ``least_share`` of its parent's pages and ``least_pages``."""
 
-    depth: int = 4
     least_share: float = 0.02
     least_pages: int = 5
     deviations: float = 1.96
@@ -54,17 +53,22 @@ def matching_rule(rules: tuple[tuple[str, str], ...]) -> tuple[Column, Column]:
 def path_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """Give each distinct (host, path) its template; ``pages`` has host, path, and label (1 blocked, 0 allowed, null).
 
-    Levels below ``depth`` are one wildcard. Only counts are grouped, so a host with most of the pages
-    is no burden.
+    The tree grows until no branch is left to split. A branch of one path, or of fewer than ``least_pages``
+    pages, ends in '/**'. Only counts are grouped, so a host with most of the pages is no burden.
     """
     counted = pages.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count("label").alias("labelled"),
         F.coalesce(F.sum("label"), F.lit(0)).alias("blocked"))
-    tree = counted.withColumn("template", F.lit("")).withColumn("parts", F.split(F.btrim("path", F.lit("/")), "/"))
+    tree = (counted.withColumn("template", F.lit("")).withColumn("parts", F.split(F.btrim("path", F.lit("/")), "/"))
+            .withColumn("part", F.col("parts")[0]).checkpoint())
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
-    for level in range(settings.depth):
-        tree = tree.withColumn("part", F.try_element_at("parts", F.lit(level + 1))).checkpoint()
-        parents = tree.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")])
+    level = 0
+    # ``part`` is a path's next segment, and null once its template is complete.
+    while not tree.filter("part is not null").isEmpty():
+        level += 1
+        parents = (tree.groupBy("host", "template")
+                   .agg(F.count("*").alias("paths"), *[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")])
+                   .filter((F.col("paths") > 1) & (F.col("all_pages") >= settings.least_pages)))
         branches = tree.filter("part is not null").groupBy("host", "template", "part").agg(*sums).join(parents, ["host", "template"])
         stable = (F.col("pages") >= settings.least_pages) & (F.col("pages") >= settings.least_share * F.col("all_pages"))
         rate = F.try_divide("all_blocked", "all_labelled")
@@ -72,12 +76,12 @@ def path_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettin
         similar = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - rate)
                                              <= settings.deviations * spread)
         named = branches.select("host", "template", "part", F.when(~stable, "*").when(similar, "+").otherwise(F.col("part")).alias("name"))
+        longer = F.concat("template", F.lit("/"), F.coalesce("name", F.lit("**")))
         tree = (tree.join(named, ["host", "template", "part"], "left")
-                .withColumn("template", F.when(F.col("part").isNull(), F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), "name"))).drop("name", "part"))
-    deeper = F.size("parts") > settings.depth
-    return tree.select("host", "path", F.when(deeper, F.concat("template", F.lit("/**"))).otherwise(F.col("template")).alias("template"),
-                       "pages", "labelled", "blocked").checkpoint()
+                .select("host", "path", "pages", "labelled", "blocked", "parts",
+                        F.when(F.col("part").isNull(), F.col("template")).otherwise(longer).alias("template"),
+                        F.when(F.col("name").isNotNull(), F.try_element_at("parts", F.lit(level + 1))).alias("part")).checkpoint())
+    return tree.select("host", "path", "template", "pages", "labelled", "blocked")
 
 
 def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES,
