@@ -130,7 +130,9 @@ def _introduced(graph: DataFrame, points: DataFrame, settings: GraphSettings) ->
     both = both.groupBy("node", "other").agg(F.max("new").alias("new"))
     order = Window.partitionBy("node").orderBy(F.desc("new"), F.xxhash64("node", "other"))
     sampled = both.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= settings.met).drop("nth")
-    worst = graph.groupBy("node").agg(F.min("likeness").alias("worst"))
+    # A list with room left takes anyone.
+    full = F.count("*") >= settings.degree
+    worst = graph.groupBy("node").agg(F.when(full, F.min("likeness")).otherwise(F.lit(float("-inf"))).alias("worst"))
     facts = points.join(worst, "node").withColumnRenamed("node", "other")
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
