@@ -117,10 +117,14 @@ def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, power: fl
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:
-    """The documents in mixed order, columns unchanged; documents used again appear again."""
-    plan = mix_plan(docs, **settings).select("slot", F.col("doc_id").alias("__id"))
-    placed = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("__id")))
-    return placed.repartitionByRange("slot").sortWithinPartitions("slot", "doc_id").select(*[f"`{c}`" for c in docs.columns])
+    """The documents in mixed order, columns unchanged; documents used again appear again.
+
+    Further columns may have any name. Nulls, empty texts, repeated rows and empty tables are treated as by ``mix_plan``.
+    """
+    plan = mix_plan(docs, **settings).select("slot", F.col("doc_id").alias("id"))
+    rows = docs.select(F.struct("*").alias("document"))
+    placed = rows.join(plan, F.col("document.doc_id").eqNullSafe(F.col("id")))
+    return placed.repartitionByRange("slot").sortWithinPartitions("slot", "id").select("document.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -76,11 +76,11 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_rows: int = 2
     columns of ``pieces`` return; those named like an added column are replaced. An empty table
     gives an empty result.
     """
-    plain = pieces.drop("sequence_id", "offset", "group").checkpoint()
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
+    plain = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), F.col("length").cast("long")).checkpoint()
+    columns = plain.schema.add("sequence_id", "long").add("offset", "long").add("loose", "boolean")
 
     def packed(group: pa.Table) -> pa.Table:
-        lengths = group["length"].to_numpy().astype(np.int64)
+        lengths = group["length"].to_numpy()
         numbers = best_fit(lengths, capacity)
         order = np.argsort(numbers, kind="stable")
         before = np.cumsum(lengths[order]) - lengths[order]
@@ -97,13 +97,13 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_rows: int = 2
         groups = -(-rows.count() // group_rows)
         group = F.floor(F.rand(17) * groups).cast("long") + first
         return (rows.withColumn("group", group).groupBy("group")
-                .applyInArrow(packed, f"{columns}, sequence_id long, offset long, loose boolean")), first + groups
+                .applyInArrow(packed, columns)), first + groups
 
     once, used = dealt(plain, 0)
     once = once.checkpoint()
     loose = once.filter("loose").drop("sequence_id", "offset", "loose")
     again, _ = dealt(loose, used)
-    return once.filter("not loose").unionByName(again).drop("loose")
+    return once.filter("not loose").unionByName(again).select("piece.*", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from sheetwise.llm import mixing, packing, quality, recipes, suffixes, token_files, url_filter, word_graph
 from sheetwise.llm.near_copies import near_copies
-from sheetwise.llm.neighbours import GraphSettings, nearest_vectors
+from sheetwise.llm.neighbours import GraphSettings, nearest_vectors, neighbour_graph
 from sheetwise.llm.tokens import default_tokenizer
 from sheetwise.sources.tables import read_table
 
@@ -255,6 +255,35 @@ def test_page_rules_and_templates(spark):
     assert url_filter.judge_pages(pages.limit(0)).count() == 0
 
 
+def test_templates_reach_deep_segments(spark):
+    # Made-up addresses: only the sixth segment tells the blocked pages from the others.
+    rules = (("a.org/1/2/3/4/5/bad/1", "block"), ("a.org/1/2/3/4/5/good/1", "allow"))
+    urls = [f"http://a.org/1/2/3/4/5/{kind}/{n}/x" for kind in ("bad", "good") for n in (*range(100, 200), *range(900, 910))]
+    urls += ["http://a.org" + "/long" * 300, "http://a.org/", "http://b.org//"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge_pages(pages, rules).collect()
+    assert len(found) == len(urls)
+    assert all((r["verdict"] == "block") == ("/bad/" in r["path"]) for r in found)
+
+
+def test_added_columns_may_have_any_name(spark):
+    names = ["slot", "id", "document", "turn", "loose", "group", "piece", "a.b"]
+    rows = [(n, "text " * n, "s", *range(len(names))) for n in range(1, 30)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    assert sorted(map(tuple, mixing.mixed(docs).collect())) == rows
+    packed = packing.pack(docs.withColumn("length", F.col("doc_id")), packing.Capacity(tokens=40, attention=1600))
+    assert packed.columns == [*docs.columns, "length", "sequence_id", "offset"]
+    assert sorted(tuple(r)[:len(docs.columns)] for r in packed.collect()) == rows
+
+
+def test_neighbour_lists_fill_up(spark):
+    vectors = np.random.default_rng(9).standard_normal((400, 8)).astype(np.float32)
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, point array<float>")
+    settings = GraphSettings()
+    sizes = neighbour_graph(points, settings).groupBy("node").count().collect()
+    assert len(sizes) == 400 and all(r["count"] == settings.degree for r in sizes)
+
+
 def test_neighbours_against_all_pairs(spark):
     vectors = np.random.default_rng(6).standard_normal((600, 8)).astype(np.float32)
     vectors[500:540] = vectors[0]
