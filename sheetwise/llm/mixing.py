@@ -2,17 +2,20 @@
 
 Each source's documents, laid end to end, are cut into blocks of equal size. Block j of a source with
 weight w is released at j / w and due at (j + 1) / w, and the earliest deadline among released blocks
-goes next. At every point of the mix each source is then less than one block away from its target
-share, however long the mix is. A document goes where the block it begins in goes; the blocks that a
-long document also fills stay empty, so the other sources catch up with it.
+goes next. Tasks schedule stretches of the mix side by side, in units of half a block: where a stretch
+ends each source is less than one unit off its target share, and inside less than two. So at every point
+of the mix it is less than one block off, however long the mix is. A document goes where the unit it
+begins in goes; the units that a long document also fills stay empty, so the other sources catch up.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -52,19 +55,40 @@ def schedule(shares: dict[str, int], slots: int | None = None) -> list[str]:
     return order
 
 
-def block_places(shares: dict[str, int], blocks: dict[str, int], slots: int) -> dict[str, np.ndarray]:
-    """The slot of each of a source's ``blocks``; last blocks that are due after ``slots`` follow at the end."""
-    names = sorted(shares)
-    number = {source: n for n, source in enumerate(names)}
-    order = np.fromiter((number[source] for source in schedule(shares, slots)), np.int32, slots)
-    by_source = np.argsort(order, kind="stable")
-    cuts = np.searchsorted(order[by_source], np.arange(len(names) + 1))
-    places, end = {}, slots
-    for source, a, b in zip(names, cuts[:-1], cuts[1:], strict=True):
-        late = max(0, blocks[source] - int(b - a))
-        places[source] = np.append(by_source[a:b], np.arange(end, end + late))[:blocks[source]]
-        end += late
-    return places
+def stretch_counts(shares: dict[str, int], slots: int, most: int = 10_000, least: int = 1000) -> tuple[int, dict[str, np.ndarray]]:
+    """The length of a stretch, and how many slots each source gets in every stretch of a mix of ``slots``.
+
+    A source gets the whole slots of its share in each stretch. The fractions left over are scheduled
+    across all stretches, so they never add up to a whole slot. There are at most ``most`` stretches,
+    each of at least ``least`` slots.
+    """
+    cycle = sum(shares.values())
+    length = max(least, -(-slots // most))
+    stretches = -(-slots // length)
+    counts = {source: np.full(stretches, share * length // cycle) for source, share in shares.items()}
+    rests = {source: share * length % cycle for source, share in shares.items() if share * length % cycle}
+    each = sum(rests.values()) // cycle
+    for at, source in enumerate(schedule(rests, each * stretches)):
+        counts[source][at // each] += 1
+    return length, counts
+
+
+def slot_plan(spark: SparkSession, length: int, counts: list[np.ndarray]) -> DataFrame:
+    """The slot of every block of every source (``number`` in ``counts``, ``block``), each stretch scheduled in a task."""
+    ends = np.cumsum(counts, axis=1)
+    rows = [(n, (ends[:, n] - got).tolist(), got.tolist()) for n, got in enumerate(np.transpose(counts))]
+
+    def scheduled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for stretch, first, got in batch.itertuples(index=False):
+                order = np.array(schedule({number: int(n) for number, n in enumerate(got) if n}))
+                slots = np.argsort(order, kind="stable")
+                number = order[slots]
+                block = np.arange(length) - (np.cumsum(got) - got)[number] + np.asarray(first)[number]
+                yield pd.DataFrame({"number": number, "block": block, "slot": stretch * length + slots})
+
+    stretches = spark.createDataFrame(rows, "stretch long, first array<long>, got array<long>")
+    return stretches.mapInPandas(scheduled, "number long, block long, slot long")
 
 
 def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.9,
@@ -74,10 +98,10 @@ def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, power: fl
     Weights are shares of characters by source, kept as multiples of 1 / ``cycle``; by default each
     source's size to the ``power``, which lifts small sources. The mix is as long as it takes to use every
     document once; a source that runs out before starts again with its first document, so no document is
-    dropped and the shares hold to the end. Returns one row per use: ``slot`` (the block's place in the
-    mix), ``source``, doc_id and ``turn`` (0 for the first use). Null sources count as the source '';
+    dropped and the shares hold to the end. Returns one row per use: ``slot`` (the place in the mix,
+    counted in half blocks), ``source``, doc_id and ``turn`` (0 for the first use). Null sources count as the source '';
     null texts have size 0, and sources without any text are used once; rows with one doc_id move
-    together; an empty table gives an empty plan. Blocks are scheduled on the driver, one by one.
+    together; an empty table gives an empty plan.
     """
     spark = docs.sparkSession
     units = (docs.groupBy("doc_id").agg(F.min(F.coalesce("source", F.lit(""))).alias("source"),
@@ -91,12 +115,20 @@ def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, power: fl
     # The length of the mix in characters, and each source's part of it.
     length = max(-(-row["size"] * cycle // shares[source]) for source, row in facts.items())
     parts = {source: max(row["size"], length * shares[source] // cycle) if row["size"] else 0 for source, row in facts.items()}
-    blocks = {source: max(1, -(-part // block_size)) for source, part in parts.items()}
-    places = block_places(shares, blocks, -(-length // block_size))
+    unit = max(1, block_size // 2)
+    blocks = {source: max(1, -(-part // unit)) for source, part in parts.items()}
+    names = sorted(shares)
+    stretch, counts = stretch_counts(shares, -(-length // unit) or 1)
+    plan = slot_plan(spark, stretch, [counts[source] for source in names])
+    # A source's last one or two blocks may be due after the end, and follow there.
+    late = [(n, block) for n, source in enumerate(names) for block in range(int(counts[source].sum()), blocks[source])]
+    end = stretch * len(counts[names[0]])
+    if late:
+        plan = plan.union(spark.createDataFrame([(*row, end + at) for at, row in enumerate(late)], plan.schema))
 
     # Large sources are cut into buckets, which lie one after the other.
-    sources = spark.createDataFrame([(s, -(-row["n"] // bucket_rows), row["size"], parts[s], blocks[s]) for s, row in facts.items()],
-                                    "source string, buckets long, total long, part long, blocks long")
+    sources = spark.createDataFrame([(n, s, -(-facts[s]["n"] // bucket_rows), facts[s]["size"], parts[s], blocks[s]) for n, s in enumerate(names)],
+                                    "number long, source string, buckets long, total long, part long, blocks long")
     dealt = (units.join(F.broadcast(sources), "source")
              .withColumn("bucket", F.pmod(F.xxhash64("doc_id"), "buckets")).withColumn("order", F.xxhash64("doc_id", F.lit("order"))))
     sizes = dealt.groupBy("source", "bucket").agg(F.sum("size").alias("filled"))
@@ -108,12 +140,8 @@ def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, power: fl
     # A document is used as often as its source's part of the mix begins it anew.
     last = F.expr("if(total > 0, greatest((part - 1 - start) div total, 0), 0)")
     used = (laid.withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-            .withColumn("block", F.expr(f"least((start + turn * total) div {block_size}, blocks - 1)")))
-    row_blocks = 1000
-    rows = [(s, n, p[at:at + row_blocks].tolist()) for s, p in places.items() for n, at in enumerate(range(0, len(p), row_blocks))]
-    plan = spark.createDataFrame(rows, "source string, nth long, places array<long>")
-    return (used.withColumn("nth", F.expr(f"block div {row_blocks}")).join(F.broadcast(plan), ["source", "nth"])
-            .select(F.expr(f"places[int(block % {row_blocks})]").alias("slot"), "source", "doc_id", "turn"))
+            .withColumn("block", F.expr(f"least((start + turn * total) div {unit}, blocks - 1)")))
+    return used.join(plan, ["number", "block"]).select("slot", "source", "doc_id", "turn")
 
 
 def mixed(docs: DataFrame, **settings) -> DataFrame:

@@ -231,6 +231,20 @@ def test_true_weights_hold_over_a_long_schedule():
         assert all(abs(counts[s] - now * w) < 1 + 1e-6 for s, w in weights.items())
 
 
+def test_stretches_scheduled_apart_hold_the_weights(spark):
+    weights = {"a": 0.61234, "b": 0.3, "c": 0.08761, "d": 0.00005}
+    shares = mixing.blocks_per_cycle(weights, 10**12)
+    length, counts = mixing.stretch_counts(shares, 30_000, most=40, least=100)
+    assert length == 750 and all(sum(c[n] for c in counts.values()) == length for n in range(40))
+    plan = mixing.slot_plan(spark, length, list(counts.values())).orderBy("slot").toPandas()
+    assert plan["slot"].tolist() == list(range(30_000))
+    for number, weight in enumerate(weights.values()):
+        mine = (plan["number"] == number).to_numpy()
+        assert plan["block"][mine].tolist() == list(range(mine.sum()))
+        off = np.abs(np.cumsum(mine) - weight * np.arange(1, 30_001))
+        assert off.max() < 2 and off[length - 1::length].max() < 1 + 1e-6
+
+
 def test_quality_on_unseen_documents(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdef", k=5)) for _ in range(3000)]
