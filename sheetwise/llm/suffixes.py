@@ -1,10 +1,11 @@
-"""Find repeated strings of bytes by suffix arrays, sorted with a difference cover.
-
-Text that cannot repeat is set aside first, and equal stretches are merged (see ``repeats``). The rest
-is dealt to tasks by anchor, so that strings that could be equal meet. Each task sorts all suffixes of
-its share: those at places 1 and 2 modulo 3 by their triples, by recursion on the triples' names where
-these tie, then the remaining ones by merging. Neighbours in the order with a long common prefix are
-repeats.
+"""Find repeated strings of bytes by content hashes and local suffix arrays.
+
+Text that cannot repeat is set aside first, and equal stretches are found by content hash (see
+``repeats``). The rest is dealt to tasks by anchor, so that strings that could be equal meet; very
+common anchors are compared by hashes of their windows. There is no suffix array of the whole corpus:
+each task sorts the suffixes of its own share with a difference cover. Those at places 1 and 2 modulo 3
+go by their triples, by recursion on the triples' names where these tie, then the remaining ones by
+merging. Neighbours in the order with a long common prefix are repeats.
 """
 
 from __future__ import annotations

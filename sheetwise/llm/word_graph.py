@@ -1,7 +1,7 @@
-"""Remove repeated passages by compacting a De Bruijn graph of word k-mers.
+"""Remove repeated passages by merging equal runs of word k-mers.
 
-Every k consecutive words are an edge of the graph. Edges are first drawn as nonbranching paths, runs
-that share an anchor; equal paths of different places are merged by joins. Only where one anchor leads
+Every k consecutive words are an edge of a word graph, which is never built as a table of nodes. Edges
+are drawn as paths, runs that share an anchor, and matched by content hash; equal paths of different places are merged by joins. Only where one anchor leads
 to different paths, at the ends of repeated passages, are single edges compared. Source coordinates
 then tell the first place of each path or edge from its repeats, and the repeats are cut out.
 """

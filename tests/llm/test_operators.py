@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import zlib
@@ -245,6 +246,28 @@ def test_stretches_scheduled_apart_hold_the_weights(spark):
         assert off.max() < 2 and off[length - 1::length].max() < 1 + 1e-6
 
 
+def test_training_matches_a_plain_loop():
+    settings, rng = quality.FtrlSettings(bits=6, epochs=3), random.Random(4)
+    examples = [(np.array(rng.choices(range(64), k=rng.randint(0, 12)), dtype=np.int64), rng.randint(0, 1)) for _ in range(60)]
+    sums, squares = [0.0] * 65, [0.0] * 65
+
+    def weight(at: int) -> float:
+        if abs(sums[at]) <= settings.l1:
+            return 0.0
+        step = (settings.smoothing + squares[at] ** 0.5) / settings.rate + settings.l2
+        return (math.copysign(settings.l1, sums[at]) - sums[at]) / step
+
+    for places, label in examples * settings.epochs:
+        values = {at: n / len(places) ** 0.5 for at, n in Counter(places.tolist()).items()} | {64: 1.0}
+        now = {at: weight(at) for at in values}
+        wrong = 1 / (1 + math.exp(-sum(now[at] * values[at] for at in values))) - label
+        for at, value in values.items():
+            slope = wrong * value
+            sums[at] += slope - ((squares[at] + slope**2) ** 0.5 - squares[at] ** 0.5) / settings.rate * now[at]
+            squares[at] += slope**2
+    assert np.allclose(quality.ftrl(examples, settings), [weight(at) for at in range(65)])
+
+
 def test_quality_on_unseen_documents(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdef", k=5)) for _ in range(3000)]
