@@ -80,11 +80,14 @@ def price(
     business: DataFrame | None = None,
     enrichment: DataFrame | None = None,
 ) -> DataFrame:
-    """Payout records of payable decisions: cents, split, checks, ledger accounts and an audit trail."""
+    """Payout records of payable decisions: cents, split, checks, ledger accounts and an audit trail.
+
+    Business days come from ``business``, or from a column ``business_days`` of the decisions.
+    """
     rows = payable(decisions)
     if business is not None:
         rows = rows.join(business, KEY, "left")
-    else:
+    elif "business_days" not in rows.columns:
         rows = rows.withColumn("business_days", F.lit(None).cast("int"))
     if enrichment is not None:
         rows = rows.join(enrichment, KEY, "left")

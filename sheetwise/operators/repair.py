@@ -43,9 +43,9 @@ def cap_vacation(vacations: DataFrame, upper: int = 22) -> DataFrame:
 
 def keep_first(df: DataFrame, keys: Sequence[str] = KEY, order: Sequence[str] = FILE_ORDER) -> DataFrame:
     """The first row per key in file order, whole rows kept, as one map-side-combining aggregation."""
-    others = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(*keys).agg(F.min_by(F.struct(*others), ordering).alias("_row")).select(
+    # The order comes first in the row itself, so it doesn't travel twice.
+    others = [*order, *[c for c in df.columns if c not in keys and c not in order]]
+    return df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row")).select(
         *keys, "_row.*"
     ).select(*df.columns)
 

@@ -15,7 +15,7 @@ from sheetwise.operators import headcount, profiling
 from sheetwise.operators import payouts as pay
 from sheetwise.operators import quality as q
 from sheetwise.operators.calendar import region_calendar, spans_business_days
-from sheetwise.operators.eligibility import eligibility, eligibility_report, payable
+from sheetwise.operators.eligibility import decision_columns, eligibility, eligibility_report, payable
 from sheetwise.operators.repair import apply_repairs
 from sheetwise.plans.hr import _lookups, decisions, landed, loaded, sheets
 from sheetwise.policy import DEFAULT_POLICY, BenefitPolicy
@@ -110,17 +110,16 @@ def full_payouts(spark: SparkSession, root: str, policy: BenefitPolicy = DEFAULT
                  run_time: str | None = None) -> DataFrame:
     """Payout records of the full policy: repaired inputs, eligibility, business days and enrichment."""
     rates, days = _lookups(spark, root)
-    ld = loaded(spark, root)
+    ld = decision_columns(loaded(spark, root), ["full_name", "cost_center"])
     repaired, _ = apply_repairs(ld, rates, policy.vacation_cap, policy.default_rate, policy.exclusion_lists,
                                 remove_lists=policy.remove_listed)
     dec = eligibility(repaired, rates, days, policy)
     cal = region_calendar(read_table(spark, root, "roster").select("period"), read_table(spark, root, "holidays"),
                           policy.anchor_day)
-    spans = payable(dec).select("period", "employee_id", F.col("period_start").alias("start"),
-                                F.col("period_end").alias("end"), "state")
-    biz = spans_business_days(spans, cal, "state").select("period", "employee_id", "business_days")
+    spans = payable(dec).withColumns({"start": F.col("period_start"), "end": F.col("period_end")})
+    dec = spans_business_days(spans, cal, "state")
     enrich = pay.payout_enrichment(repaired["roster"], repaired["new_hires"])
-    return pay.price(dec, policy.employer_share, run_time, biz, enrich)
+    return pay.price(dec, policy.employer_share, run_time, enrichment=enrich)
 
 
 def payout_run(spark: SparkSession, root: str) -> DataFrame:
@@ -162,11 +161,10 @@ def monthly_benefit_run(spark: SparkSession, root: str, policy: BenefitPolicy =
     eligibility_report(dec).write.mode("errorifexists").parquet(f"{out}/eligibility_report")
     cal = region_calendar(read_table(spark, root, "roster").select("period"), read_table(spark, root, "holidays"),
                           policy.anchor_day)
-    spans = payable(dec).select("period", "employee_id", F.col("period_start").alias("start"),
-                                F.col("period_end").alias("end"), "state")
-    biz = spans_business_days(spans, cal, "state").select("period", "employee_id", "business_days")
+    spans = payable(dec).withColumns({"start": F.col("period_start"), "end": F.col("period_end")})
+    dec = spans_business_days(spans, cal, "state")
     enrich = pay.payout_enrichment(repaired["roster"], repaired["new_hires"])
-    payouts = pay.price(dec, policy.employer_share, None, biz, enrich)
+    payouts = pay.price(dec, policy.employer_share, enrichment=enrich)
     payouts.write.mode("errorifexists").partitionBy("period").parquet(f"{out}/payouts")
     written = spark.read.parquet(f"{out}/payouts")
     pay.payout_report(written).write.mode("errorifexists").parquet(f"{out}/payout_report")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetwise.functions.money import MONEY
 from sheetwise.operators import restatement as rs
 from sheetwise.operators.common import union_all
-from sheetwise.operators.eligibility import KEY, eligibility
+from sheetwise.operators.eligibility import KEY, decision_columns, eligibility
 from sheetwise.operators.payouts import price
 from sheetwise.operators.repair import apply_repairs
 from sheetwise.session import run_dir
@@ -26,7 +26,7 @@ def restated_sheets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def sheet_payouts(spark: SparkSession, root: str, loaded: dict[str, DataFrame]) -> DataFrame:
     """Payouts (period, employee_id, days, daily_rate, total and its shares) from any version of the loaded sheets."""
-    repaired, _ = apply_repairs(loaded, None, remove_lists=False)
+    repaired, _ = apply_repairs(decision_columns(loaded), None, remove_lists=False)
     priced = price(eligibility(repaired, read_table(spark, root, "union_rates"), read_table(spark, root, "union_days")))
     return priced.select(*KEY, F.col("paid_days").alias("days"), "daily_rate", "total", "employer", "employee")
 
