@@ -16,7 +16,8 @@ def components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``; nodes whose component is themselves are left out, as are
     nodes without an edge to another node. Each round links all larger neighbours of a node to its
     smallest one, so components shrink to stars in a number of rounds that grows with the logarithm
-    of their size. Every round is checkpointed, so a lost executor repeats one round at most.
+    of their size. Both halves of a round are checkpointed, so a lost executor repeats one at most and
+    Spark's driver holds few stages at once.
     """
     links = edges.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     links = links.distinct().checkpoint()
@@ -30,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("node").agg(F.min("component").alias("low"))
         larger = (both.join(least, "node").filter("component > node")
                   .select(F.col("component").alias("node"), F.least("node", "low").alias("component"))
-                  .coalesce(tasks).distinct().coalesce(tasks))
+                  .coalesce(tasks).distinct().coalesce(tasks).checkpoint())
         smallest = larger.groupBy("node").agg(F.min("component").alias("low"))
         rest = larger.join(smallest, "node").filter("component != low")
         links = (rest.select(F.col("component").alias("node"), F.col("low").alias("component"))

@@ -204,16 +204,17 @@ def near_copies(docs: DataFrame, settings: NearCopySettings = NearCopySettings()
 
     def tested(pairs: DataFrame) -> DataFrame:
         """Links among the pairs, those left out whose sizes alone rule the similarity out."""
-        sized = pairs.distinct().join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+        sized = pairs.distinct().checkpoint().join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
         enough = 100 * F.least("size_a", "size_b") >= settings.percent * F.greatest("size_a", "size_b")
         return _linked(sized.filter(enough).select("a", "b"), sets, settings.percent).checkpoint()
 
     alone = shared.join(facts, "node").withColumn("component", F.col("node"))
+    # Names and pairs are checkpointed by themselves: Spark's driver holds a plan's stages all at once, so plans stay short.
     links = tested(_hub_pairs(alone, F.col("meets")))
     for turn in range(settings.turns):
-        placed = _placed(shared, _nearby_least(links))
+        placed = _placed(shared, _nearby_least(links).checkpoint())
         links = links.unionByName(tested(_hub_pairs(placed, F.xxhash64("node", "bucket", F.lit(turn)))))
-    placed = _placed(shared, _nearby_least(links))
+    placed = _placed(shared, _nearby_least(links).checkpoint())
     split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("bucket"))
     filters = nodes.select("node", "size", *_unpacked("parities", _PARITIES // 64))

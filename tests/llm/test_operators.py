@@ -90,6 +90,19 @@ def test_near_copies(docs, texts, empty):
     assert near_copies(empty).count() == 0
 
 
+def test_near_copies_plan_few_shuffles_at_once(docs, monkeypatch):
+    """Spark's driver starts all shuffles of a plan together and keeps each one's tasks in memory."""
+    shuffles, checkpoint = [], type(docs).checkpoint
+
+    def counted(frame, *args, **kwargs):
+        shuffles.append(frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return checkpoint(frame, *args, **kwargs)
+
+    monkeypatch.setattr(type(docs), "checkpoint", counted)
+    near_copies(docs)
+    assert max(shuffles) <= 12, shuffles
+
+
 def test_repeated_words_go(docs, texts, empty):
     seen, expected = set(), {}
     for doc, text in sorted(texts.items()):
