@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwise.operators.common import FILE_ORDER, union_all
+from sheetwise.operators.common import FILE_ORDER, dealt_by, union_all
 from sheetwise.operators.terms import parsed_rates
 from sheetwise.policy import EXCLUSION_LISTS
 
@@ -42,10 +42,10 @@ def cap_vacation(vacations: DataFrame, upper: int = 22) -> DataFrame:
 
 
 def keep_first(df: DataFrame, keys: Sequence[str] = KEY, order: Sequence[str] = FILE_ORDER) -> DataFrame:
-    """The first row per key in file order, whole rows kept, as one map-side-combining aggregation."""
+    """The first row per key in file order, whole rows kept."""
     # The order comes first in the row itself, so it doesn't travel twice.
     others = [*order, *[c for c in df.columns if c not in keys and c not in order]]
-    return df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row")).select(
+    return dealt_by(df, keys).groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row")).select(
         *keys, "_row.*"
     ).select(*df.columns)
 
